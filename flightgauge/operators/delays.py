@@ -81,9 +81,10 @@ def rolling_airport_delay(flights: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day rows and mean departure delay per departure code and flight date.
 
     Rows are first reduced to one per airport and date (sum and count of
-    delays), so the range window runs over days, not over flights.
+    delays), so the range window runs over days, not over flights. Rows with
+    no flight date have no trailing window and are left out.
     """
-    daily = flights.groupBy("departure_iata", "flight_date").agg(
+    daily = flights.where(F.col("flight_date").isNotNull()).groupBy("departure_iata", "flight_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("departure_delay").alias("delay_sum"),
         F.count("departure_delay").alias("delay_count"),
