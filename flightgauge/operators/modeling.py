@@ -41,9 +41,8 @@ def arrival_delay_regression(inter: DataFrame) -> DataFrame:
         for j in range(i, 4):
             g[i, j] = g[j, i] = stats[f"g{i}{j}"]
     b = np.array([stats[f"b{i}"] for i in range(4)])
-    scale = np.sqrt(np.maximum(np.diag(g), 1e-300))
-    # Solve the equilibrated system; pinv gives the minimum-norm solution of a singular one.
-    coef = (np.linalg.pinv(g / np.outer(scale, scale), rcond=1e-12) @ (b / scale)) / scale
+    # The pseudo-inverse gives the minimum-norm solution when the system is singular.
+    coef = np.linalg.pinv(g, rcond=1e-12, hermitian=True) @ b
     fitted = sum(F.lit(float(c)) * x for c, x in zip(coef, xs))
     sse_sst = rows.agg(F.sum((y - fitted) ** 2).alias("sse"),
                        F.sum((y - F.lit(float(stats["ybar"]))) ** 2).alias("sst")).first()
