@@ -75,36 +75,55 @@ def run_updates(updates: DataFrame, sink: str, checkpoint: str) -> None:
     run_to_end(query)
 
 
-def _stream_job(spark: SparkSession, source: str, schema: str, build, job: str,
-                max_files_per_trigger: int | None, work: str | None) -> str:
-    work = work or session.work_area(spark, job)
+def maintain(spark: SparkSession, source: str, schema: str, build, work: str,
+             max_files_per_trigger: int | None = None) -> str:
+    """Process every file under ``source`` not yet seen by ``work``'s checkpoint.
+
+    Re-running with the same ``work`` after more files land resumes where the
+    previous run stopped; re-running with nothing new changes nothing.
+    """
     stream = parquet_stream(spark, source, schema, max_files_per_trigger)
     run_updates(build(stream), f"{work}/changes", f"{work}/checkpoint")
     return work
 
 
+def weather_daily_state(spark: SparkSession, work: str) -> DataFrame:
+    return latest_state(spark, f"{work}/changes", DAILY_KEYS, DAILY_VALUES)
+
+
+def delay_kpi_state(spark: SparkSession, work: str) -> DataFrame:
+    return latest_state(spark, f"{work}/changes", [], KPI_VALUES)
+
+
+def hourly_arrival_state(spark: SparkSession, work: str) -> DataFrame:
+    return latest_state(spark, f"{work}/changes", HOURLY_KEYS, HOURLY_VALUES)
+
+
 def stream_weather_daily(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                          work: str | None = None) -> DataFrame:
     """Daily weather per airport maintained from a stream of readings."""
-    work = _stream_job(spark, table_files(folder, "weather_raw"), schemas.WEATHER_RAW,
-                       weather_daily_updates, "stream_weather_daily", max_files_per_trigger, work)
-    return latest_state(spark, f"{work}/changes", DAILY_KEYS, DAILY_VALUES)
+    work = work or session.work_area(spark, "stream_weather_daily")
+    maintain(spark, table_files(folder, "weather_raw"), schemas.WEATHER_RAW, weather_daily_updates,
+             work, max_files_per_trigger)
+    return weather_daily_state(spark, work)
 
 
 def stream_delay_kpis(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                       work: str | None = None) -> DataFrame:
     """Headline delay KPIs maintained from a stream of flight rows."""
-    work = _stream_job(spark, table_files(folder, "flights_raw"), schemas.FLIGHTS_RAW,
-                       delay_kpi_updates, "stream_delay_kpis", max_files_per_trigger, work)
-    return latest_state(spark, f"{work}/changes", [], KPI_VALUES)
+    work = work or session.work_area(spark, "stream_delay_kpis")
+    maintain(spark, table_files(folder, "flights_raw"), schemas.FLIGHTS_RAW, delay_kpi_updates,
+             work, max_files_per_trigger)
+    return delay_kpi_state(spark, work)
 
 
 def stream_hourly_arrival_delay(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                                 work: str | None = None) -> DataFrame:
     """Hourly arrival delay per arrival airport maintained from a stream of flight rows."""
-    work = _stream_job(spark, table_files(folder, "flights_raw"), schemas.FLIGHTS_RAW,
-                       hourly_arrival_updates, "stream_hourly_arrival_delay", max_files_per_trigger, work)
-    return latest_state(spark, f"{work}/changes", HOURLY_KEYS, HOURLY_VALUES)
+    work = work or session.work_area(spark, "stream_hourly_arrival_delay")
+    maintain(spark, table_files(folder, "flights_raw"), schemas.FLIGHTS_RAW, hourly_arrival_updates,
+             work, max_files_per_trigger)
+    return hourly_arrival_state(spark, work)
 
 
 # Reference SQL (DuckDB): the hourly result over the whole table.
