@@ -152,36 +152,43 @@ def flight_response_audit(responses: DataFrame, tracked: DataFrame, cap: int = D
 
 
 def classify_weather(responses: DataFrame) -> DataFrame:
-    """Adds ``reason`` (NULL when accepted) and the parsed payload ``doc``."""
+    """Each response with its ``reason`` (NULL when accepted) and its reading's fields.
+
+    The output is compact (no body, no arrays), so it can be kept in memory
+    between the writes of the readings and of the rejects.
+    """
     v = _parsed(F.col("body"))
     doc = F.try_variant_get(v, "$", WEATHER_PAYLOAD)
     status = F.col("status")
     null_section = (F.is_variant_null(F.try_variant_get(v, "$.current_weather", "variant"))
                     | F.is_variant_null(F.try_variant_get(v, "$.hourly", "variant")))
-    precipitation = doc.getField("hourly").getField("precipitation")
+    parsed = responses.select("object_name", "batch_id", "fetched_at", "airport_iata", "status",
+                              doc.alias("doc"), null_section.alias("null_section"))
+    precipitation = F.col("doc.hourly.precipitation")
     reason = (F.when(status.isNull(), "no_answer")
               .when(status >= 400, "http_error")
-              .when(doc.isNull(), "bad_json")
-              .when(null_section, "null_section")
+              .when(F.col("doc").isNull(), "bad_json")
+              .when(F.col("null_section"), "null_section")
               .when(F.coalesce(F.exists(precipitation, lambda x: x.isNull()), F.lit(False)),
                     "null_precipitation"))
-    return responses.withColumn("doc", doc).withColumn("reason", reason)
-
-
-def weather_readings(classified: DataFrame) -> DataFrame:
-    """Accepted responses as readings: landed columns plus the response name and batch."""
     cw = F.col("doc.current_weather")
-    return classified.where(F.col("reason").isNull()).select(
-        "object_name", "batch_id",
-        F.col("fetched_at").alias("timestamp"),
-        "airport_iata",
+    return parsed.select(
+        "object_name", "batch_id", "fetched_at", "airport_iata", "status",
+        reason.alias("reason"),
         cw.getField("temperature").alias("temperature"),
         cw.getField("windspeed").alias("wind_speed"),
-        array_mean(F.col("doc.hourly.precipitation")).alias("precipitation"),
+        array_mean(precipitation).alias("precipitation"),
         cw.getField("weathercode").alias("weathercode"),
     )
 
 
+def weather_readings(classified: DataFrame) -> DataFrame:
+    """Accepted responses as readings: landed columns plus the response name and batch."""
+    return classified.where(F.col("reason").isNull()).select(
+        "object_name", "batch_id", F.col("fetched_at").alias("timestamp"), "airport_iata",
+        "temperature", "wind_speed", "precipitation", "weathercode")
+
+
 def weather_rejects(classified: DataFrame) -> DataFrame:
     """Rejected responses with their reason."""
     return classified.where(F.col("reason").isNotNull()).select(

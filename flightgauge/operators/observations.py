@@ -2,9 +2,9 @@
 
 A flight is (airline code, flight number, flight date, departure code), with
 NULL equal to NULL; Spark's grouping and window partitioning already treat
-NULL keys as one group. Everything here shuffles the rows once, by that key:
-later windows and de-duplications cluster on a superset of the key, which the
-key's hash partitioning already satisfies, so they add sorts but no shuffle.
+NULL keys as one group, and joins on the key use null-safe equality. Raw rows
+are only ever reduced by map-side combined aggregates or joined; windows run
+only over de-duplicated polls of a flight.
 """
 
 from __future__ import annotations
@@ -18,13 +18,20 @@ from flightgauge.operators.staging import STG_FLIGHTS_SQL
 
 
 def latest_flight_observation(raw: DataFrame) -> DataFrame:
-    """Each distinct row whose ingestion time is the latest of its flight."""
-    latest = F.max("ingestion_timestamp").over(Window.partitionBy(*FLIGHT_KEY))
-    return (raw.select(*FLIGHTS_RAW_COLUMNS)
-            .withColumn("_latest", latest)
-            .where(F.col("ingestion_timestamp") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates())
+    """Each distinct row whose ingestion time is the latest of its flight.
+
+    Exact repeats collapse first (combined per task before the shuffle); the
+    latest time per flight is an aggregate, also combined per task, so a flight
+    key holding a large share of rows (for instance one with NULL airline and
+    number) never gathers in one task; the join back on the key and time is a
+    plain equi-join that adaptive execution can split when a key is skewed.
+    """
+    rows = raw.select(*FLIGHTS_RAW_COLUMNS).dropDuplicates()
+    latest = rows.groupBy(*FLIGHT_KEY).agg(F.max("ingestion_timestamp").alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in FLIGHT_KEY], "_latest")
+    cond = [rows[k].eqNullSafe(latest[f"_k_{k}"]) for k in FLIGHT_KEY]
+    cond.append(rows["ingestion_timestamp"] == latest["_latest"])
+    return rows.join(latest, cond, "left_semi")
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
 
 
 def _write_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite")
+    # Cluster rows by folder first: each folder is then written by one task as
+    # one file, and the tasks write their folders in parallel.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(parts, *partition_by)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .options(**_JSON_OPTIONS)
        .partitionBy(*partition_by)
