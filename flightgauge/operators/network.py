@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 CHECKPOINT_EVERY = 10
 
+# Node counts up to which the per-node table (ranks, labels) is broadcast.
+BROADCAST_NODES = 1_000_000
+
+
+def _side(df: DataFrame, nodes: int) -> DataFrame:
+    """The per-node table, broadcast when the counted node count is within the limit."""
+    return F.broadcast(df) if nodes <= BROADCAST_NODES else df
+
 
 def _nodes(flights: DataFrame) -> DataFrame:
     return (flights.select(F.explode(F.array("departure_iata", "arrival_iata")).alias("iata"))
@@ -57,7 +65,8 @@ def airport_rank(flights: DataFrame, damping: float = DAMPING, tolerance: float
     base, spread = (1.0 - damping) / n, damping / n
     ranks = nodes.select("iata", F.lit(1.0 / n).alias("p"))
     for i in range(1, max_iterations + 1):
-        sums = (flows.join(ranks, flows["src"] == ranks["iata"])
+        side = _side(ranks, n)
+        sums = (flows.join(side, flows["src"] == side["iata"])
                 .groupBy("dst").agg(F.sum(F.col("p") * F.col("share")).alias("c"))
                 .checkpoint())
         mass = sums.where(F.col("dst").isNull()).agg(F.sum("c")).first()[0] or 0.0
@@ -86,8 +95,10 @@ def route_components(flights: DataFrame, max_iterations: int = 1000) -> DataFram
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).distinct()
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = _nodes(flights).select("iata", F.col("iata").alias("component")).checkpoint()
+    n = labels.count()
     for _ in range(max_iterations):
-        offers = (edges.join(labels, edges["a"] == labels["iata"])
+        side = _side(labels, n)
+        offers = (edges.join(side, edges["a"] == side["iata"])
                   .groupBy(F.col("b").alias("iata")).agg(F.min("component").alias("offer")))
         new = (labels.join(offers, "iata", "left")
                .select("iata", F.least("component", F.coalesce("offer", "component")).alias("component"))

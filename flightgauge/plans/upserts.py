@@ -91,14 +91,16 @@ class PartitionedTable:
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions of the dates present in ``rows`` with ``rows``.
 
-        The new rows are first written to a scratch folder, which cuts their
-        lineage to the table being replaced before its partitions are swapped.
+        Once the table exists, the new rows are first written to a scratch
+        folder, which cuts their lineage to the table being replaced before
+        its partitions are swapped.
         """
         self._writes += 1
-        staged = f"{self.scratch}/stage_{self._writes}"
-        rows.write.mode("errorifexists").parquet(staged)
-        fresh = self.spark.read.schema(self.schema).parquet(staged)
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if self._exists:
+            staged = f"{self.scratch}/stage_{self._writes}"
+            rows.write.mode("errorifexists").parquet(staged)
+            rows = self.spark.read.schema(self.schema).parquet(staged)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.date_column).parquet(self.path))
         self._exists = True
 

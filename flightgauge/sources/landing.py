@@ -18,8 +18,9 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
 
 
 def _write_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    # Cluster rows by folder first: each folder is then written by one task as
-    # one file, and the tasks write their folders in parallel.
+    # Cluster rows by folder first: each folder (one poll, or one airport's
+    # reading of one run, so always small) is written by one task as one file,
+    # and the tasks write their folders in parallel.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartition(parts, *partition_by)
        .write.mode("overwrite")
