@@ -296,3 +296,55 @@ SELECT iata, departures, arrivals, departures + arrivals AS total,
        CAST(rank() OVER (ORDER BY departures + arrivals DESC) AS BIGINT) AS rank
 FROM c
 """
+
+
+def route_delay_trend(flights: DataFrame) -> DataFrame:
+    """Weekly arrival delay per route and its change from the route's previous week.
+
+    Weeks start on Monday (of the flight date). Rows are reduced to one per
+    route and week before the per-route window, which therefore runs over
+    weeks, not flights. Weeks without rows are skipped, not filled.
+    """
+    weekly = (flights.where(F.col("flight_date").isNotNull())
+              .groupBy("departure_iata", "arrival_iata",
+                       F.to_date(F.date_trunc("week", F.col("flight_date"))).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("flights"),
+                   F.avg(zero_if_null("arrival_delay")).alias("avg_arrival_delay"),
+                   F.count(delayed_flag("arrival_delay")).alias("arrival_delayed")))
+    w = Window.partitionBy("departure_iata", "arrival_iata").orderBy("week_start")
+    return weekly.withColumn("previous_week_start", F.lag("week_start").over(w)).withColumn(
+        "delay_change", F.col("avg_arrival_delay") - F.lag("avg_arrival_delay").over(w))
+
+
+def airline_punctuality_by_airport(flights: DataFrame) -> DataFrame:
+    """Per airline code and departure code: rows, late departures and the on-time share.
+
+    Late means a departure delay above 0, as in the marts; a missing delay is
+    not late. Comparing one airline across airports, and airlines at one
+    airport, separates airline effects from airport effects.
+    """
+    counts = flights.groupBy("airline_icao", "departure_iata").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(delayed_flag("departure_delay")).alias("departure_delayed"),
+        F.avg(zero_if_null("departure_delay")).alias("avg_departure_delay"))
+    return counts.withColumn("on_time_share",
+                             1.0 - F.col("departure_delayed") / F.col("flights"))
+
+
+ROUTE_DELAY_TREND_SQL = _WITH_FLIGHTS + """
+, w AS (SELECT departure_iata, arrival_iata, CAST(date_trunc('week', flight_date) AS DATE) AS week_start,
+               count(*) AS flights, avg(coalesce(arrival_delay, 0)) AS avg_arrival_delay,
+               count(*) FILTER (WHERE arrival_delay > 0) AS arrival_delayed
+        FROM f WHERE flight_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, lag(week_start) OVER r AS previous_week_start,
+       avg_arrival_delay - lag(avg_arrival_delay) OVER r AS delay_change
+FROM w WINDOW r AS (PARTITION BY departure_iata, arrival_iata ORDER BY week_start)
+"""
+
+AIRLINE_PUNCTUALITY_BY_AIRPORT_SQL = _WITH_FLIGHTS + """
+SELECT airline_icao, departure_iata, count(*) AS flights,
+       count(*) FILTER (WHERE departure_delay > 0) AS departure_delayed,
+       avg(coalesce(departure_delay, 0)) AS avg_departure_delay,
+       1.0 - count(*) FILTER (WHERE departure_delay > 0) / count(*) AS on_time_share
+FROM f GROUP BY 1, 2
+"""

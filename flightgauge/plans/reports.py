@@ -143,3 +143,11 @@ def weather_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def weather_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.weather_coverage_gaps(t.weather_raw, t.tracked_airports)
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return delays.route_delay_trend(_flights(spark, folder))
+
+
+def airline_punctuality_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    return delays.airline_punctuality_by_airport(_flights(spark, folder))
