@@ -13,6 +13,7 @@ regression) trained on a seeded random split and scored on the held-out part.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -77,10 +78,13 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
     Returns one row per split with rows, accuracy, area under ROC and the
     accuracy of always predicting the majority class, as a baseline.
     """
-    data = classifier_features(inter)
+    # The features feed several passes (indexing, every optimiser step, scoring):
+    # keep them, spilling to disk when memory is short, instead of recomputing
+    # the weather join each time.
+    data = classifier_features(inter).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
     cats = CLASSIFIER_CATEGORIES + ["departure_hour"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexers = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     numbers = [c for n in CLASSIFIER_NUMBERS for c in (n, f"{n}_missing")]
@@ -99,5 +103,6 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
         share = quality["late_share"]
         rows.append((name, int(quality["rows"]), quality["accuracy"], auc,
                      None if share is None else max(share, 1 - share)))
+    data.unpersist()
     return inter.sparkSession.createDataFrame(
         rows, "split string, rows bigint, accuracy double, area_under_roc double, majority_accuracy double")

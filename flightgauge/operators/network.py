@@ -24,16 +24,24 @@ def _side(df: DataFrame, nodes: int) -> DataFrame:
     return F.broadcast(df) if nodes <= BROADCAST_NODES else df
 
 
-def _nodes(flights: DataFrame) -> DataFrame:
-    return (flights.select(F.explode(F.array("departure_iata", "arrival_iata")).alias("iata"))
+def route_counts(flights: DataFrame) -> DataFrame:
+    """Rows per directed (departure, arrival) pair, self-routes included; one scan of the flights.
+
+    Everything else in the network jobs is derived from this table, whose size
+    follows the number of routes, not the number of flights.
+    """
+    return (flights.groupBy(F.col("departure_iata").alias("src"), F.col("arrival_iata").alias("dst"))
+            .agg(F.count(F.lit(1)).cast("double").alias("w")))
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return (pairs.select(F.explode(F.array("src", "dst")).alias("iata"))
             .where(F.col("iata").isNotNull()).distinct())
 
 
-def route_weights(flights: DataFrame) -> DataFrame:
+def route_weights(pairs: DataFrame) -> DataFrame:
     """Rows per directed route (u, v), self-routes excluded."""
-    return (flights.where(F.col("departure_iata") != F.col("arrival_iata"))
-            .groupBy(F.col("departure_iata").alias("src"), F.col("arrival_iata").alias("dst"))
-            .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    return pairs.where(F.col("src") != F.col("dst"))
 
 
 def airport_rank(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-11,
@@ -49,11 +57,12 @@ def airport_rank(flights: DataFrame, damping: float = DAMPING, tolerance: float
     mass is the one number the driver reads per step. Iteration stops when
     the largest change of any node in one step is below ``tolerance``.
     """
-    nodes = _nodes(flights).checkpoint()
+    pairs = route_counts(flights).checkpoint()
+    nodes = _nodes(pairs).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select("iata", F.lit(None).cast("double").alias("pagerank"))
-    routes = route_weights(flights)
+    routes = route_weights(pairs)
     out_weight = routes.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (routes.join(out_weight, "src")
              .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
@@ -91,10 +100,11 @@ def route_components(flights: DataFrame, max_iterations: int = 1000) -> DataFram
     and its neighbours until no label changes; that takes as many rounds as
     the network's diameter.
     """
-    pairs = flights.select(F.col("departure_iata").alias("a"), F.col("arrival_iata").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).distinct()
+    routes = route_counts(flights).checkpoint()
+    pairs = routes.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = _nodes(flights).select("iata", F.col("iata").alias("component")).checkpoint()
+    labels = _nodes(routes).select("iata", F.col("iata").alias("component")).checkpoint()
     n = labels.count()
     for _ in range(max_iterations):
         side = _side(labels, n)
