@@ -23,7 +23,12 @@ MAX_DECIMALS = 17
 
 
 def with_file_order(directory: DataFrame) -> DataFrame:
-    """Adds ``file_order``: (file path, row index), the row's place in the files as written."""
+    """Adds ``file_order``: (file path, row index), the row's place in the parquet files.
+
+    A directory read from CSV already carries its own ``file_order``.
+    """
+    if "file_order" in directory.columns:
+        return directory
     return directory.withColumn(
         "file_order", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -176,3 +177,21 @@ def test_request_plan_urls(spark):
     assert urls["GZA"] is None
     assert urls["CAI"] == ("https://example.test/v1?latitude=30.1&longitude=31.4"
                            "&hourly=temperature_2m,precipitation,weathercode&current_weather=true")
+
+
+def test_directory_csv_round_trip(spark, data_root, scratch):
+    from flightgauge.sources.airports import DIRECTORY_COLUMNS, read_airport_directory_csv
+    directory = spark.read.parquet(os.path.join(data_root, "odd", "airport_directory.parquet"))
+    tracked = spark.read.parquet(os.path.join(data_root, "odd", "tracked_airports.parquet"))
+    path = os.path.join(scratch, "airports.csv")
+    pdf = directory.toPandas()
+    pdf.to_csv(path, index=False)
+    back = read_airport_directory_csv(spark, path)
+    cols = list(DIRECTORY_COLUMNS)
+    want = sorted(map(tuple, directory.select(*cols).fillna("").collect()), key=repr)
+    got = sorted(map(tuple, back.select(*cols).fillna("").collect()), key=repr)
+    assert len(got) == len(want)
+    assert got == want
+    from_csv = sorted(tuple(r) for r in airports.airport_coordinates(tracked, back).collect())
+    from_parquet = sorted(tuple(r) for r in airports.airport_coordinates(tracked, directory).collect())
+    assert from_csv == from_parquet
