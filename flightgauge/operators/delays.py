@@ -165,12 +165,27 @@ def delay_percentiles_by_airline(flights: DataFrame) -> DataFrame:
                  F.max("arrival_delay").alias("max_arrival_delay")))
 
 
-def airport_traffic_rank(flights: DataFrame) -> DataFrame:
-    """Departures, arrivals and their total per code, ranked by total (ties share a rank).
+def rank_descending(df: DataFrame, metric: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``rank`` = 1 + the number of rows with a larger ``metric`` (ties share a rank).
 
-    The rank is a global order over one row per airport code; that input is
-    bounded by the airport code space, not by flight volume.
+    Distributed: rows are range-partitioned by the metric (equal values land
+    in one partition), ranked inside their partition, and shifted by the
+    number of rows in the partitions before it, which is a table of one row
+    per partition. No task ever holds more than its own range.
     """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.desc(metric)).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_part").orderBy(F.desc(metric))))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn("rank", (F.col("_before") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_before"))
+
+
+def airport_traffic_rank(flights: DataFrame) -> DataFrame:
+    """Departures, arrivals and their total per code, ranked by total (ties share a rank)."""
     ends = flights.select(F.explode(F.array(
         F.struct(F.col("departure_iata").alias("iata"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
         F.struct(F.col("arrival_iata").alias("iata"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
@@ -179,7 +194,7 @@ def airport_traffic_rank(flights: DataFrame) -> DataFrame:
         F.sum("e.dep").cast("long").alias("departures"),
         F.sum("e.arr").cast("long").alias("arrivals"),
     ).withColumn("total", F.col("departures") + F.col("arrivals"))
-    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("total"))).cast("long"))
+    return rank_descending(counts, "total").select("iata", "departures", "arrivals", "total", "rank")
 
 
 # Reference SQL (DuckDB) over the raw tables.

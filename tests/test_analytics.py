@@ -149,3 +149,18 @@ def test_heavy_routes(spark):
     got = {(r.departure_iata, r.arrival_iata): r.estimated_rows
            for r in sketches.approx_heavy_routes(routes_frame(spark, pairs)).collect()}
     assert got == {("A", "B"): 50}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_distributed_rank_matches_brute_force(spark, parts):
+    from flightgauge.operators.delays import rank_descending
+    rng = np.random.default_rng(parts)
+    values = [int(v) for v in rng.integers(0, 12, size=300)] + [None, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, total long")
+    got = {r.id: r.rank for r in rank_descending(df, "total", parts).collect()}
+    known = [v for v in values if v is not None]
+    for i, v in enumerate(values):
+        if v is not None:
+            assert got[i] == 1 + sum(1 for w in known if w > v)
+        else:
+            assert got[i] == 1 + len(known)
