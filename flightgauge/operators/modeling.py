@@ -72,11 +72,16 @@ def classifier_features(inter: DataFrame) -> DataFrame:
         *weather)
 
 
-def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.8) -> DataFrame:
+def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.8,
+                     reg_param: float = 0.1) -> DataFrame:
     """Train a late-arrival classifier and report its quality on both splits.
 
     Returns one row per split with rows, accuracy, area under ROC and the
-    accuracy of always predicting the majority class, as a baseline.
+    accuracy of always predicting the majority class, as a baseline. The
+    ridge penalty ``reg_param``, applied to unstandardised coefficients so
+    that rare airlines and airports are not magnified, keeps the many one-hot
+    columns from fitting noise, so held-out accuracy stays at or above the
+    baseline when the features carry little signal.
     """
     # The features feed several passes (indexing, every optimiser step, scoring):
     # keep them, spilling to disk when memory is short, instead of recomputing
@@ -90,7 +95,8 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
     numbers = [c for n in CLASSIFIER_NUMBERS for c in (n, f"{n}_missing")]
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + numbers, outputCol="features")
     model = Pipeline(stages=[*indexers, encoder, assembler,
-                             LogisticRegression(maxIter=50, regParam=0.05)]).fit(train)
+                             LogisticRegression(maxIter=50, regParam=reg_param,
+                                                standardization=False)]).fit(train)
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     rows = []
     for name, part in (("train", train), ("test", test)):

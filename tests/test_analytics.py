@@ -164,3 +164,34 @@ def test_distributed_rank_matches_brute_force(spark, parts):
             assert got[i] == 1 + sum(1 for w in known if w > v)
         else:
             assert got[i] == 1 + len(known)
+
+
+def test_classifier_learns_held_out_signal(spark):
+    # Invented flights: one airline is late 85% of the time, another 15%, and rain adds lateness.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(4000):
+        airline = ["LAT", "OKK", "MID"][i % 3]
+        rain = float(rng.choice([0.0, 0.0, 2.5]))
+        p = {"LAT": 0.85, "OKK": 0.15, "MID": 0.5}[airline] + (0.1 if rain > 0 else -0.05)
+        late = rng.random() < min(max(p, 0.0), 1.0)
+        rows.append((airline, "CAI", ["DXB", "JED"][i % 2],
+                     pd.Timestamp("2024-01-01 00:00") + pd.Timedelta(minutes=37 * i),
+                     float(rng.integers(5, 60)) if late else float(-rng.integers(0, 20)),
+                     rain, 10.0, 20.0, rain, 12.0, 18.0))
+    inter = spark.createDataFrame(pd.DataFrame(rows, columns=[
+        "airline_icao", "departure_iata", "arrival_iata", "departure_scheduled", "arrival_delay",
+        "departure_precipitation", "departure_wind_speed", "departure_temperature",
+        "arrival_precipitation", "arrival_wind_speed", "arrival_temperature"]))
+    result = {r.split: r for r in modeling.delay_classifier(inter).collect()}
+    test = result["test"]
+    assert result["train"].rows + test.rows == 4000
+    assert test.area_under_roc > 0.75
+    assert test.accuracy > test.majority_accuracy + 0.1
+
+
+def test_classifier_never_worse_than_majority_without_signal(spark, data_root):
+    from flightgauge.plans.models import inter_lazy
+    from flightgauge.sources import Tables
+    result = {r.split: r for r in modeling.delay_classifier(inter_lazy(Tables(spark, os.path.join(data_root, "sf0.01")))).collect()}
+    assert result["test"].accuracy >= result["test"].majority_accuracy - 0.01
