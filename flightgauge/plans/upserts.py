@@ -64,9 +64,14 @@ def upsert_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
 class PartitionedTable:
     """A parquet table partitioned by one date column, rewritten one date at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, scratch: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, scratch: str,
+                 bounded_dates: bool = False):
+        """``bounded_dates`` says one date's rows always fit one task (one row per
+        flight, say); its dates are then written one file each. Otherwise rows
+        are rebalanced by date, and adaptive execution splits a large date."""
         self.spark, self.path, self.schema = spark, path, schema
         self.date_column, self.scratch = date_column, scratch
+        self.bounded_dates = bounded_dates
         self._exists = False
         self._writes = 0
 
@@ -100,6 +105,10 @@ class PartitionedTable:
             staged = f"{self.scratch}/stage_{self._writes}"
             rows.write.mode("errorifexists").parquet(staged)
             rows = self.spark.read.schema(self.schema).parquet(staged)
+        if self.bounded_dates:
+            rows = rows.repartition(self.date_column)
+        else:
+            rows = rows.hint("rebalance", self.date_column)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.date_column).parquet(self.path))
         self._exists = True
@@ -124,7 +133,8 @@ def upsert_flight_status(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = Tables(spark, folder).flights_raw.select(*schemas.FLIGHTS_RAW_COLUMNS)
     root = session.work_area(spark, "flight_state")
-    state = PartitionedTable(spark, f"{root}/state", schemas.FLIGHTS_RAW, "flight_date", f"{root}/scratch")
+    state = PartitionedTable(spark, f"{root}/state", schemas.FLIGHTS_RAW, "flight_date", f"{root}/scratch",
+                             bounded_dates=True)
     month = F.trunc(F.to_date("ingestion_timestamp"), "month")
     months = sorted((r[0] for r in raw.select(month).distinct().collect()), reverse=True)
     for m in months + months[-1:]:
