@@ -195,3 +195,19 @@ def test_directory_csv_round_trip(spark, data_root, scratch):
     from_csv = sorted(tuple(r) for r in airports.airport_coordinates(tracked, back).collect())
     from_parquet = sorted(tuple(r) for r in airports.airport_coordinates(tracked, directory).collect())
     assert from_csv == from_parquet
+
+
+def test_plain_decimal_is_shortest_for_many_coordinates(spark):
+    import random
+    rnd = random.Random(5)
+    values = [rnd.uniform(-180, 180) for _ in range(1500)]
+    values += [round(rnd.uniform(-90, 90), rnd.randint(0, 8)) for _ in range(1500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(airports.plain_decimal(airports.F.col("x"))).collect()]
+    for v, text in zip(values, got):
+        shortest = repr(v)
+        if "e" in shortest:
+            continue
+        if "." not in shortest:
+            shortest += ".0"
+        assert text == shortest, (v, text, shortest)
