@@ -68,6 +68,7 @@ def percentage(part: Column | str, total: Column | str) -> Column:
 def array_mean(c: Column | str) -> Column:
     """Mean of a numeric array summed left to right; 0 when NULL or empty."""
     arr = _col(c)
+    # size() of NULL is NULL in ANSI mode and -1 otherwise; both mean "no values".
     n = F.coalesce(F.size(arr), F.lit(-1))
     total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(n > 0, total / n).otherwise(F.lit(0.0))

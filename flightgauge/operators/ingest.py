@@ -68,8 +68,9 @@ def flight_elements(responses: DataFrame, tracked: DataFrame, cap: int = DEFAULT
     With ``keep_empty`` a response with no elements still gives one row whose
     ``position`` is NULL (used to account for every response).
     """
+    data = F.col("page.data")
     pages = flight_page(responses).withColumn(
-        "entries", F.when(F.col("outcome") == "ok", F.coalesce(F.size("page.data"), F.lit(0))))
+        "entries", F.when(F.col("outcome") == "ok", F.when(data.isNull(), F.lit(0)).otherwise(F.size(data))))
     explode = F.posexplode_outer if keep_empty else F.posexplode
     first = F.slice(F.col("page.data"), 1, cap)
     elements = pages.select("*", explode(first).alias("position", "f")).drop("page", "body")
