@@ -61,36 +61,81 @@ def tracked_codes(tracked: DataFrame, column: str = "iata_code") -> DataFrame:
     return codes
 
 
-def flight_elements(responses: DataFrame, tracked: DataFrame, cap: int = DEFAULT_CAP,
-                    keep_empty: bool = False) -> DataFrame:
-    """One row per page element within the cap, flagged ``endpoints_ok`` and ``in_region``.
+def explode_flights(pages: DataFrame, cap: int | None = DEFAULT_CAP, keep_empty: bool = False) -> DataFrame:
+    """One row per element of each page's ``data`` array, with its ``position`` from 0.
 
-    With ``keep_empty`` a response with no elements still gives one row whose
-    ``position`` is NULL (used to account for every response).
+    Only the first ``cap`` elements are taken (the request limit), cut before
+    exploding so the rest never become rows. A missing, null or empty array
+    gives no rows, or with ``keep_empty`` one row with NULL ``position``.
     """
     data = F.col("page.data")
-    pages = flight_page(responses).withColumn(
-        "entries", F.when(F.col("outcome") == "ok", F.when(data.isNull(), F.lit(0)).otherwise(F.size(data))))
+    first = data if cap is None else F.slice(data, 1, cap)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    first = F.slice(F.col("page.data"), 1, cap)
-    elements = pages.select("*", explode(first).alias("position", "f")).drop("page", "body")
-    dep, arr = F.col("f.departure"), F.col("f.arrival")
+    return pages.select("*", explode(first).alias("position", "f")).drop("page", "body")
+
+
+def cap_per_poll(elements: DataFrame, n: int) -> DataFrame:
+    """Elements within the first ``n`` of their page (for elements exploded without a cap)."""
+    return elements.where(F.col("position") < n)
+
+
+def endpoints_present(f: Column | None = None) -> Column:
+    """Both ends present with non-empty codes (a blank ' ' code counts as present)."""
+    f = F.col("f") if f is None else f
+    dep, arr = f.getField("departure"), f.getField("arrival")
     dep_code, arr_code = dep.getField("iata"), arr.getField("iata")
-    ok = (F.col("f").isNotNull() & dep.isNotNull() & arr.isNotNull()
+    ok = (f.isNotNull() & dep.isNotNull() & arr.isNotNull()
           & dep_code.isNotNull() & arr_code.isNotNull() & (dep_code != "") & (arr_code != ""))
+    return F.coalesce(ok, F.lit(False))
+
+
+def require_endpoints(elements: DataFrame) -> DataFrame:
+    """Drops elements missing either end or either code."""
+    return elements.where(endpoints_present())
+
+
+def flag_region(elements: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Adds ``in_region``: either code exactly equals a tracked code (case and spaces count).
+
+    Two left joins against the distinct tracked codes, broadcast after they
+    are counted; an OR of two equalities never becomes a nested-loop join.
+    """
     codes = tracked_codes(tracked)
     dep_codes = codes.select(F.col("code").alias("_dep_tracked"))
     arr_codes = codes.select(F.col("code").alias("_arr_tracked"))
     flagged = (elements
-               .join(dep_codes, dep_code == F.col("_dep_tracked"), "left")
-               .join(arr_codes, arr_code == F.col("_arr_tracked"), "left"))
+               .join(dep_codes, F.col("f.departure.iata") == F.col("_dep_tracked"), "left")
+               .join(arr_codes, F.col("f.arrival.iata") == F.col("_arr_tracked"), "left"))
     return (flagged
-            .withColumn("endpoints_ok", F.coalesce(ok, F.lit(False)))
             .withColumn("in_region", F.col("_dep_tracked").isNotNull() | F.col("_arr_tracked").isNotNull())
             .drop("_dep_tracked", "_arr_tracked"))
 
 
-def _flatten(elements: DataFrame) -> DataFrame:
+def filter_region(elements: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Keeps elements touching a tracked airport at either end."""
+    return flag_region(elements, tracked).where(F.col("in_region")).drop("in_region")
+
+
+def flight_elements(responses: DataFrame, tracked: DataFrame, cap: int = DEFAULT_CAP,
+                    keep_empty: bool = False) -> DataFrame:
+    """Every element within the cap, flagged ``endpoints_ok`` and ``in_region``, with ``entries``.
+
+    With ``keep_empty`` a response with no elements still gives one row whose
+    ``position`` is NULL (used to account for every response).
+    """
+    data = F.col("page.data")
+    pages = flight_page(responses).withColumn(
+        "entries", F.when(F.col("outcome") == "ok", F.when(data.isNull(), F.lit(0)).otherwise(F.size(data))))
+    elements = explode_flights(pages, cap, keep_empty).withColumn("endpoints_ok", endpoints_present())
+    return flag_region(elements, tracked)
+
+
+def flatten_flights(elements: DataFrame) -> DataFrame:
+    """The raw flight columns of each element (with ``batch_id`` and ``position``).
+
+    Dates and scheduled times are typed (offsets honoured); actual times and
+    delays keep their JSON text; fields of a missing airline or flight are NULL.
+    """
     f = F.col("f")
 
     def end(side: str, field: str) -> Column:
@@ -114,14 +159,20 @@ def _flatten(elements: DataFrame) -> DataFrame:
         f.getField("airline").getField("name").alias("airline_name"),
         f.getField("airline").getField("icao").alias("airline_icao"),
         f.getField("flight").getField("number").alias("flight_number"),
-        F.col("fetched_at").alias("ingestion_timestamp"),
+        "fetched_at",
     )
 
 
+def stamp_ingestion(flights: DataFrame, poll_time: str = "fetched_at") -> DataFrame:
+    """Adds ``ingestion_timestamp``: the time of the poll every row of a page shares."""
+    return flights.withColumn("ingestion_timestamp", F.col(poll_time)).drop(poll_time)
+
+
 def ingest_flights(responses: DataFrame, tracked: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Raw flight rows (with ``batch_id`` and ``position``) for flights touching a tracked code."""
-    elements = flight_elements(responses, tracked, cap)
-    return _flatten(elements.where(F.col("endpoints_ok") & F.col("in_region")))
+    pages = flight_page(responses).where(F.col("outcome") == "ok")
+    elements = filter_region(require_endpoints(explode_flights(pages, cap)), tracked)
+    return stamp_ingestion(flatten_flights(elements))
 
 
 def flight_response_audit(responses: DataFrame, tracked: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
@@ -183,6 +234,12 @@ def classify_weather(responses: DataFrame) -> DataFrame:
     )
 
 
+def split_weather_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) responses; together they hold every response once."""
+    classified = classify_weather(responses)
+    return classified.where(F.col("reason").isNull()), classified.where(F.col("reason").isNotNull())
+
+
 def weather_readings(classified: DataFrame) -> DataFrame:
     """Accepted responses as readings: landed columns plus the response name and batch."""
     return classified.where(F.col("reason").isNull()).select(

@@ -3,6 +3,8 @@
 from flightgauge.sources.tables import read_table, Tables
 from flightgauge.sources.catalog import publish_view, store_table
 from flightgauge.sources.landing import (
+    read_flight_responses,
+    read_weather_responses,
     read_landed_flights,
     read_landed_weather,
     write_landed_flights,
@@ -14,6 +16,8 @@ __all__ = [
     "Tables",
     "publish_view",
     "store_table",
+    "read_flight_responses",
+    "read_weather_responses",
     "read_landed_flights",
     "read_landed_weather",
     "write_landed_flights",

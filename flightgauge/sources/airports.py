@@ -42,3 +42,9 @@ def read_airport_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved lookup object back as ``(iata, latitude, longitude)`` rows."""
     from flightgauge.operators.airports import parse_lookup_object
     return parse_lookup_object(spark.read.text(path, wholetext=True))
+
+
+def write_airport_lookup(coords: DataFrame, path: str) -> None:
+    """Save the lookup rows as one JSON object ``{code: [latitude, longitude]}`` in one file."""
+    from flightgauge.operators.airports import lookup_object
+    lookup_object(coords).coalesce(1).write.mode("overwrite").text(path)

@@ -61,3 +61,19 @@ def read_landed_flights(spark: SparkSession, path: str) -> DataFrame:
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Read landed weather rows with the declared schema."""
     return _read_json(spark, path, schemas.LANDED_WEATHER)
+
+
+def read_flight_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed flight-API responses (one row per call) with the declared schema."""
+    return _read_responses(spark, path, schemas.FLIGHT_RESPONSES, fmt)
+
+
+def read_weather_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed weather-API responses (one row per call) with the declared schema."""
+    return _read_responses(spark, path, schemas.WEATHER_RESPONSES, fmt)
+
+
+def _read_responses(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFrame:
+    if fmt == "json":
+        return _read_json(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)

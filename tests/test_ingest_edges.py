@@ -211,3 +211,15 @@ def test_plain_decimal_is_shortest_for_many_coordinates(spark):
         if "." not in shortest:
             shortest += ".0"
         assert text == shortest, (v, text, shortest)
+
+
+def test_responses_landed_as_json_lines_read_back(spark, data_root, scratch):
+    from flightgauge.sources import read_flight_responses
+    from flightgauge.functions import ISO_MICROS
+    responses = spark.read.parquet(os.path.join(data_root, "odd", "flight_responses.parquet"))
+    path = os.path.join(scratch, "responses")
+    responses.write.options(ignoreNullFields="false", timestampFormat=ISO_MICROS).json(path)
+    back = read_flight_responses(spark, path, fmt="json")
+    cols = ["object_name", "batch_id", "fetched_at", "status", "body"]
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
+        sorted(map(tuple, responses.select(*cols).collect()), key=repr)
