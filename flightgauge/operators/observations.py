@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from flightgauge.schemas import FLIGHT_KEY, FLIGHTS_RAW_COLUMNS
 from flightgauge.operators.marts import delay_kpis
-from flightgauge.operators.staging import STG_FLIGHTS_SQL
 
 
 def latest_flight_observation(raw: DataFrame) -> DataFrame:

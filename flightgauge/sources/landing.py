@@ -30,7 +30,8 @@ def _write_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
        .json(path))
 
 
-def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON lines under ``path`` with a declared schema; malformed lines fail the read."""
     return (spark.read.schema(schema)
             .options(timestampFormat=ISO_MICROS, mode="FAILFAST")
             .json(path))
@@ -55,12 +56,12 @@ def write_rejects(df: DataFrame, path: str) -> None:
 
 def read_landed_flights(spark: SparkSession, path: str) -> DataFrame:
     """Read landed flight rows with the declared schema (batch folders included)."""
-    return _read_json(spark, path, schemas.LANDED_FLIGHTS)
+    return read_json_lines(spark, path, schemas.LANDED_FLIGHTS)
 
 
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Read landed weather rows with the declared schema."""
-    return _read_json(spark, path, schemas.LANDED_WEATHER)
+    return read_json_lines(spark, path, schemas.LANDED_WEATHER)
 
 
 def read_flight_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -75,5 +76,5 @@ def read_weather_responses(spark: SparkSession, path: str, fmt: str = "parquet")
 
 def _read_responses(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFrame:
     if fmt == "json":
-        return _read_json(spark, path, schema)
+        return read_json_lines(spark, path, schema)
     return spark.read.schema(schema).format(fmt).load(path)

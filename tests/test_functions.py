@@ -5,7 +5,6 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from flightgauge import functions as fn
 

@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from frames import assert_same_rows
 from flightgauge import schemas
