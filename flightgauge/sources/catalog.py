@@ -20,13 +20,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """Whether a catalog table (not a temporary view) called ``name`` exists."""
+    current = spark.catalog.currentDatabase()
+    return any(t.name == name and not t.isTemporary for t in spark.catalog.listTables(current))
 
 
 def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` under ``root`` and swap it in.
 
-    Returns the stored table, read back through the catalog.
+    Returns the stored version, read from its own folder (a temporary view
+    of the same name, if the caller has one, is left alone).
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/v_{uuid.uuid4().hex}"
@@ -34,14 +37,12 @@ def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    # A temporary view of the same name would shadow the stored table.
-    spark.catalog.dropTempView(name)
     if _table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
+    return spark.read.format("parquet").load(path)
 
 
 def table_location(spark: SparkSession, name: str) -> str:

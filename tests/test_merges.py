@@ -75,3 +75,13 @@ def test_store_table_swaps_atomically(spark, scratch):
     second = store_table(spark.createDataFrame([(2,), (3,)], "a int"), "swap_check", scratch)
     assert sorted(r.a for r in spark.table("swap_check").collect()) == [2, 3]
     assert second.count() == 2
+
+
+def test_store_table_leaves_caller_views_alone(spark, scratch):
+    from flightgauge.sources import store_table
+    spark.createDataFrame([("mine",)], "v string").createOrReplaceTempView("view_check")
+    stored = store_table(spark.createDataFrame([(7,)], "a int"), "view_check", scratch)
+    assert [r.a for r in stored.collect()] == [7]
+    assert [r.v for r in spark.table("view_check").collect()] == ["mine"]
+    spark.catalog.dropTempView("view_check")
+    assert [r.a for r in spark.table("view_check").collect()] == [7]
