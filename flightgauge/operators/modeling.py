@@ -59,15 +59,22 @@ CLASSIFIER_NUMBERS = ["departure_precipitation", "departure_wind_speed", "depart
 
 
 def classifier_features(inter: DataFrame) -> DataFrame:
-    """Label (arrival delay above 0) and raw features of every row with a known arrival delay."""
+    """Label (arrival delay above 0) and raw features of every row with a known arrival delay.
+
+    Categories: airline code, both airport codes and the route (the ordered
+    pair); the UTC hour of scheduled departure; daily weather at both ends,
+    each with a flag for a missing value.
+    """
     cats = [F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CLASSIFIER_CATEGORIES]
     weather = []
     for c in CLASSIFIER_NUMBERS:
         weather += [F.coalesce(F.col(c), F.lit(0.0)).alias(c),
                     F.col(c).isNull().cast("double").alias(f"{c}_missing")]
+    route = F.concat_ws(">", *[F.coalesce(F.col(c), F.lit("?")) for c in ("departure_iata", "arrival_iata")])
     return inter.where(F.col("arrival_delay").isNotNull()).select(
         (F.col("arrival_delay") > 0).cast("double").alias("label"),
         *cats,
+        route.alias("route"),
         F.coalesce(F.hour("departure_scheduled"), F.lit(-1)).cast("string").alias("departure_hour"),
         *weather)
 
@@ -88,7 +95,7 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
     # the weather join each time.
     data = classifier_features(inter).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
-    cats = CLASSIFIER_CATEGORIES + ["departure_hour"]
+    cats = CLASSIFIER_CATEGORIES + ["route", "departure_hour"]
     indexers = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
