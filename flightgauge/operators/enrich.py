@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from flightgauge.functions import utc_date
 from flightgauge.operators.staging import STG_WEATHER_DAILY_SQL, STG_FLIGHTS_SQL
 
-# Daily-weather rows up to which the weather side is broadcast (about 50 bytes a row).
-BROADCAST_LIMIT_ROWS = 2_000_000
+# Daily-weather rows up to which the weather side is broadcast: about 50 bytes a
+# row, so at most about 25 MB per executor (decades of days for thousands of airports).
+BROADCAST_LIMIT_ROWS = 500_000
 
 FLIGHTS_INTER_COLUMNS = [
     "flight_number", "flight_status", "flight_date", "airline_icao", "airline_name",

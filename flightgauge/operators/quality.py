@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightgauge.functions import strict_timestamp, utc_date
 from flightgauge.operators.enrich import FLIGHTS_INTER_SQL
+from flightgauge.operators.ingest import tracked_codes as counted_codes
 
 
 def _name_variants(mentions: DataFrame, code: str, total_name: str) -> DataFrame:
@@ -78,11 +79,9 @@ def weather_match_coverage(inter: DataFrame, tracked_codes: DataFrame) -> DataFr
 
     The tracked list joins twice as a broadcast when its counted size is small.
     """
-    codes = tracked_codes.select(F.col("iata_code").alias("code")).distinct()
+    codes = counted_codes(tracked_codes)
     dep = codes.select(F.col("code").alias("_dep_code"))
     arr = codes.select(F.col("code").alias("_arr_code"))
-    if codes.count() <= 100_000:
-        dep, arr = F.broadcast(dep), F.broadcast(arr)
     flagged = (inter.join(dep, inter["departure_iata"] == dep["_dep_code"], "left")
                .join(arr, inter["arrival_iata"] == arr["_arr_code"], "left"))
     return flagged.groupBy("flight_date").agg(
