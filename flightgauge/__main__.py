@@ -4,7 +4,7 @@
     python -m flightgauge top_delayed_airlines /data/flights --out /data/reports/top_airlines
 
 Without ``--out`` the first rows are printed; with it the result is written
-as parquet, replacing what is there.
+as parquet to a folder that must not exist yet.
 """
 
 from __future__ import annotations
@@ -31,13 +31,13 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flightgauge", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, for example build_models or mart_delay_by_airline")
     parser.add_argument("folder", help="folder holding one <table>.parquet per table")
-    parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--out", help="write the result here as parquet (a new folder)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
     spark = build_session()
     result = find_job(args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 

@@ -45,6 +45,9 @@ def read_airport_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_airport_lookup(coords: DataFrame, path: str) -> None:
-    """Save the lookup rows as one JSON object ``{code: [latitude, longitude]}`` in one file."""
+    """Save the lookup rows as one JSON object ``{code: [latitude, longitude]}`` in one file.
+
+    ``path`` must not exist yet; an existing lookup is never replaced.
+    """
     from flightgauge.operators.airports import lookup_object
-    lookup_object(coords).coalesce(1).write.mode("overwrite").text(path)
+    lookup_object(coords).coalesce(1).write.mode("errorifexists").text(path)

@@ -2,8 +2,8 @@
 
 Each batch of accepted rows lands in its own ``batch_id=<id>`` folder
 (airport folders below it for weather). Writes use dynamic partition
-overwrite, so re-running a batch replaces its folder instead of adding a
-second copy, and other batches are left untouched. Null fields are written
+overwrite: re-running a batch replaces that batch's folder instead of adding
+a second copy, and nothing else under the landing folder is touched. Null fields are written
 as ``null`` and times keep their microseconds.
 """
 
@@ -50,7 +50,7 @@ def write_landed_weather(df: DataFrame, path: str, per_airport: bool = True) ->
 
 
 def write_rejects(df: DataFrame, path: str) -> None:
-    """Land quarantined responses with their reason, one folder per batch."""
+    """Land set-aside responses (with their reason or status), one folder per batch."""
     _write_json(df, path, ["batch_id"])
 
 

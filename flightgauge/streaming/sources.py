@@ -31,7 +31,11 @@ def parquet_stream(spark: SparkSession, path: str, schema: str,
 
 
 def changelog_sink(path: str):
-    """foreachBatch writer: the batch's changed rows go to ``<path>/epoch=<id>``."""
+    """foreachBatch writer: the batch's changed rows go to ``<path>/epoch=<id>``.
+
+    Only a replayed epoch's own folder is ever replaced, which is what makes
+    a replay after a failure idempotent.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         (batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
