@@ -363,3 +363,29 @@ SELECT airline_icao, departure_iata, count(*) AS flights,
        1.0 - count(*) FILTER (WHERE departure_delay > 0) / count(*) AS on_time_share
 FROM f GROUP BY 1, 2
 """
+
+
+def delay_by_flight_status(flights: DataFrame) -> DataFrame:
+    """Rows, share of all rows, both averages (NULL delay as 0) and late arrivals per status.
+
+    The marts count every status, cancelled and diverted flights included;
+    this shows how much each status weighs in them. The share divides by a
+    scalar subquery (the total row count), so no join is needed.
+    """
+    total = flights.select(F.count(F.lit(1))).scalar()
+    counts = flights.groupBy("flight_status").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(zero_if_null("arrival_delay")).alias("avg_arrival_delay"),
+        F.avg(zero_if_null("departure_delay")).alias("avg_departure_delay"),
+        F.count(delayed_flag("arrival_delay")).alias("arrival_delayed"))
+    return counts.select("flight_status", "flights", (F.col("flights") / total).alias("share"),
+                         "avg_arrival_delay", "avg_departure_delay", "arrival_delayed")
+
+
+DELAY_BY_FLIGHT_STATUS_SQL = _WITH_FLIGHTS + """
+SELECT flight_status, count(*) AS flights, count(*) / (SELECT count(*) FROM f) AS share,
+       avg(coalesce(arrival_delay, 0)) AS avg_arrival_delay,
+       avg(coalesce(departure_delay, 0)) AS avg_departure_delay,
+       count(*) FILTER (WHERE arrival_delay > 0) AS arrival_delayed
+FROM f GROUP BY 1
+"""

@@ -151,3 +151,7 @@ def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def airline_punctuality_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     return delays.airline_punctuality_by_airport(_flights(spark, folder))
+
+
+def delay_by_flight_status(spark: SparkSession, folder: str) -> DataFrame:
+    return delays.delay_by_flight_status(_flights(spark, folder))

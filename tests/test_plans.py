@@ -20,7 +20,7 @@ READ_ONLY = [
     reports.dedup_delay_percentage, reports.repeat_observation_report, reports.status_transitions,
     reports.airport_name_variants, reports.airline_name_variants, reports.late_observation_report,
     reports.delay_consistency_check, reports.weather_match_coverage, reports.weather_coverage_gaps,
-    reports.route_delay_trend, reports.airline_punctuality_by_airport,
+    reports.route_delay_trend, reports.airline_punctuality_by_airport, reports.delay_by_flight_status,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
