@@ -85,3 +85,28 @@ def test_store_table_leaves_caller_views_alone(spark, scratch):
     assert [r.v for r in spark.table("view_check").collect()] == ["mine"]
     spark.catalog.dropTempView("view_check")
     assert [r.a for r in spark.table("view_check").collect()] == [7]
+
+
+def test_flight_state_merge_property(spark, scratch):
+    from hypothesis import HealthCheck, given, settings, strategies as st
+
+    keys = st.sampled_from([K1, K2, K3, ("BBB", "9", dt.date(2024, 1, 2), None)])
+    statuses = st.sampled_from(["scheduled", "active", "landed", None])
+    row = st.tuples(keys, statuses, st.integers(min_value=1, max_value=4))
+    batches = st.lists(st.lists(row, min_size=1, max_size=5), min_size=1, max_size=4)
+    runs = iter(range(10_000))
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(batches, st.randoms(use_true_random=False))
+    def check(bs, rnd):
+        n = next(runs)
+        state = upserts.PartitionedTable(spark, os.path.join(scratch, f"p{n}"), schemas.FLIGHTS_RAW,
+                                         "flight_date", os.path.join(scratch, f"q{n}"), bounded_dates=True)
+        order = list(range(len(bs))) + [rnd.randrange(len(bs))]
+        rnd.shuffle(order)
+        for i in order:
+            upserts.merge_flight_batch(state, raw(spark, bs[i]))
+        want = table(observations.latest_flight_observation(raw(spark, [r for b in bs for r in b])))
+        assert_same_rows(table(state.read()), want)
+
+    check()
