@@ -29,14 +29,17 @@ def regroup_by(impact: DataFrame, measure: str) -> DataFrame:
 
 
 def delay_by_precipitation(impact: DataFrame) -> DataFrame:
+    """Dashboard series: arrival delay per daily arrival precipitation, from the weather mart."""
     return regroup_by(impact, "arrival_precipitation")
 
 
 def delay_by_temperature(impact: DataFrame) -> DataFrame:
+    """Dashboard series: arrival delay per daily arrival temperature, from the weather mart."""
     return regroup_by(impact, "arrival_temperature")
 
 
 def delay_by_wind_speed(impact: DataFrame) -> DataFrame:
+    """Dashboard series: arrival delay per daily arrival wind speed, from the weather mart."""
     return regroup_by(impact, "arrival_wind_speed")
 
 

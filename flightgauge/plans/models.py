@@ -57,26 +57,32 @@ def flights_inter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_delay_percentage(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs: late rows at each end and their share of all flight rows."""
     return marts.mart_delay_percentage(inter_lazy(Tables(spark, folder)))
 
 
 def mart_delay_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Average arrival and departure delay per airline (code and name), worst first."""
     return marts.mart_delay_by_airline(inter_lazy(Tables(spark, folder)))
 
 
 def mart_delay_by_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Average delays per arrival airport (code and name), worst arrival delay first."""
     return marts.mart_delay_by_airport(inter_lazy(Tables(spark, folder)))
 
 
 def mart_arrival_delay_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Average arrival delay per UTC hour of scheduled arrival."""
     return marts.mart_arrival_delay_date(inter_lazy(Tables(spark, folder)))
 
 
 def mart_departure_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Average delays per exact daily weather at the departure airport."""
     return marts.mart_departure_weather_impact(inter_lazy(Tables(spark, folder)))
 
 
 def mart_arrival_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Average delays per exact daily weather at the arrival airport."""
     return marts.mart_arrival_weather_impact(inter_lazy(Tables(spark, folder)))
 
 
