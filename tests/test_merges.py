@@ -4,6 +4,8 @@ import datetime as dt
 import itertools
 import os
 
+import pytest
+
 from frames import assert_same_rows
 from flightgauge import schemas
 from flightgauge.operators import observations
@@ -110,3 +112,15 @@ def test_flight_state_merge_property(spark, scratch):
         assert_same_rows(table(state.read()), want)
 
     check()
+
+
+@pytest.mark.parametrize("cutoff", ["2025-03-03 00:00:00", "2025-03-06 12:00:00", "2030-01-01 00:00:00"])
+def test_refresh_by_date_equals_full_build(spark, data_root, cutoff):
+    from flightgauge.operators import enrich
+    from flightgauge.plans import models
+    folder = os.path.join(data_root, "sf0.001")
+    refreshed = upserts.refresh_models_by_date(spark, folder, cutoff=cutoff)
+    full = models.flights_inter(spark, folder)
+    cols = enrich.FLIGHTS_INTER_COLUMNS
+    assert refreshed.select(*cols).exceptAll(full.select(*cols)).count() == 0
+    assert full.select(*cols).exceptAll(refreshed.select(*cols)).count() == 0
