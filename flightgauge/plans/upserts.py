@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,6 +162,32 @@ def _inter_schema(spark: SparkSession) -> str:
         ("arrival_wind_speed", "double"), ("arrival_temperature", "double")])
 
 
+def day_spans(dates: list) -> list[tuple]:
+    """Sorted non-null dates merged into contiguous (first, last) spans."""
+    spans: list[list] = []
+    for d in sorted(d for d in dates if d is not None):
+        if spans and (d - spans[-1][1]).days <= 1:
+            spans[-1][1] = d
+        else:
+            spans.append([d, d])
+    return [tuple(s) for s in spans]
+
+
+def within_days(ts: str, dates: list):
+    """``ts`` falls on one of ``dates`` (UTC), written as timestamp ranges.
+
+    Range comparisons on the raw timestamp reach the parquet scan, where row
+    groups outside every range are skipped by their min/max statistics; a
+    test on ``to_date(ts)`` could not be pushed down.
+    """
+    cond = F.lit(False)
+    for first, last in day_spans(dates):
+        start = F.lit(first.isoformat()).cast("timestamp")
+        end = F.lit((last + dt.timedelta(days=1)).isoformat()).cast("timestamp")
+        cond = cond | ((F.col(ts) >= start) & (F.col(ts) < end))
+    return cond
+
+
 class ModelStore:
     """Daily weather (by weather date) and the enriched table (by flight date), stored."""
 
@@ -186,13 +214,12 @@ class ModelStore:
         """
         weather_dates = self.daily.dates_of(new_weather.select(utc_date("timestamp").alias("weather_date")))
         if weather_dates:
-            day = utc_date("timestamp")
-            touched = weather_raw.where(day.isin(weather_dates))
+            touched = weather_raw.where(within_days("timestamp", weather_dates))
             self.daily.overwrite_dates(staging.stg_weather_daily(touched))
         flight_dates = set(self.inter.dates_of(new_flights))
         if weather_dates:
             affected = flights_raw.where(F.col("flight_date").isin(weather_dates)
-                                         | utc_date("arrival_scheduled").isin(weather_dates))
+                                         | within_days("arrival_scheduled", weather_dates))
             flight_dates |= set(self.inter.dates_of(affected))
         if not flight_dates:
             return

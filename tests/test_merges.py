@@ -124,3 +124,14 @@ def test_refresh_by_date_equals_full_build(spark, data_root, cutoff):
     cols = enrich.FLIGHTS_INTER_COLUMNS
     assert refreshed.select(*cols).exceptAll(full.select(*cols)).count() == 0
     assert full.select(*cols).exceptAll(refreshed.select(*cols)).count() == 0
+
+
+def test_day_spans_and_range_filter(spark):
+    days = [dt.date(2024, 3, 5), dt.date(2024, 3, 3), dt.date(2024, 3, 4), None, dt.date(2024, 3, 9)]
+    assert upserts.day_spans(days) == [(dt.date(2024, 3, 3), dt.date(2024, 3, 5)),
+                                       (dt.date(2024, 3, 9), dt.date(2024, 3, 9))]
+    rows = [(dt.datetime(2024, 3, 2, 23, 59, 59, 999999),), (dt.datetime(2024, 3, 3),),
+            (dt.datetime(2024, 3, 5, 23, 59, 59),), (dt.datetime(2024, 3, 6),), (dt.datetime(2024, 3, 9, 12),), (None,)]
+    df = spark.createDataFrame(rows, "t timestamp")
+    kept = [r.t for r in df.where(upserts.within_days("t", days)).collect()]
+    assert kept == [dt.datetime(2024, 3, 3), dt.datetime(2024, 3, 5, 23, 59, 59), dt.datetime(2024, 3, 9, 12)]
