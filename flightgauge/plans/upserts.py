@@ -125,6 +125,13 @@ def merge_flight_batch(state: PartitionedTable, batch: DataFrame) -> None:
     state.overwrite_dates(merged)
 
 
+def _in_month(ts: str, first_day: dt.date):
+    """``ts`` in the UTC month starting on ``first_day``, as a range the scan can use."""
+    nxt = (first_day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return ((F.col(ts) >= F.lit(first_day.isoformat()).cast("timestamp"))
+            & (F.col(ts) < F.lit(nxt.isoformat()).cast("timestamp")))
+
+
 def upsert_flight_status(spark: SparkSession, folder: str) -> DataFrame:
     """Replay ``flights_raw`` as batches of polls into the current flight state.
 
@@ -140,7 +147,7 @@ def upsert_flight_status(spark: SparkSession, folder: str) -> DataFrame:
     month = F.trunc(F.to_date("ingestion_timestamp"), "month")
     months = sorted((r[0] for r in raw.select(month).distinct().collect()), reverse=True)
     for m in months + months[-1:]:
-        merge_flight_batch(state, raw.where(month == F.lit(m)))
+        merge_flight_batch(state, raw.where(_in_month("ingestion_timestamp", m)))
     return state.read().select(*schemas.FLIGHTS_RAW_COLUMNS)
 
 
