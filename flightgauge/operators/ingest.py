@@ -44,13 +44,14 @@ def _parsed(body: Column) -> Column:
 
 def flight_page(responses: DataFrame) -> DataFrame:
     """Adds ``outcome`` and the parsed ``page`` (NULL unless the body is a JSON object)."""
-    page = F.try_variant_get(_parsed(F.col("body")), "$", FLIGHT_PAYLOAD)
     status = F.col("status")
+    parsed = responses.withColumn(
+        "page", F.when(status == 200, F.try_variant_get(_parsed(F.col("body")), "$", FLIGHT_PAYLOAD)))
     outcome = (F.when(status.isNull(), "no_answer")
                .when(status != 200, "http_error")
-               .when(page.isNull(), "bad_json")
+               .when(F.col("page").isNull(), "bad_json")
                .otherwise("ok"))
-    return responses.withColumn("page", F.when(status == 200, page)).withColumn("outcome", outcome)
+    return parsed.withColumn("outcome", outcome)
 
 
 def tracked_codes(tracked: DataFrame, column: str = "iata_code") -> DataFrame:
