@@ -80,7 +80,7 @@ def classifier_features(inter: DataFrame) -> DataFrame:
 
 
 def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.8,
-                     reg_param: float = 0.1) -> DataFrame:
+                     reg_param: float = 0.1, max_iter: int = 25) -> DataFrame:
     """Train a late-arrival classifier and report its quality on both splits.
 
     Returns one row per split with rows, accuracy, area under ROC and the
@@ -102,7 +102,7 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
     numbers = [c for n in CLASSIFIER_NUMBERS for c in (n, f"{n}_missing")]
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + numbers, outputCol="features")
     model = Pipeline(stages=[*indexers, encoder, assembler,
-                             LogisticRegression(maxIter=50, regParam=reg_param,
+                             LogisticRegression(maxIter=max_iter, regParam=reg_param,
                                                 standardization=False)]).fit(train)
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     rows = []
