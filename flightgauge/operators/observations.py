@@ -74,7 +74,10 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     Flights with two different statuses (NULL included) at one poll are
     ambiguous and skipped. Exact repeats add nothing.
     """
-    polls = raw.select(*FLIGHT_KEY, "ingestion_timestamp", "flight_status").dropDuplicates()
+    # One shuffle by the flight key serves the de-duplication, all three
+    # windows and the per-flight count: each clusters on a superset of the key.
+    polls = (raw.select(*FLIGHT_KEY, "ingestion_timestamp", "flight_status")
+             .repartition(*FLIGHT_KEY).dropDuplicates())
     per_poll = Window.partitionBy(*FLIGHT_KEY, "ingestion_timestamp")
     per_flight = Window.partitionBy(*FLIGHT_KEY)
     ordered = per_flight.orderBy("ingestion_timestamp")
