@@ -74,6 +74,9 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     Flights with two different statuses (NULL included) at one poll are
     ambiguous and skipped. Exact repeats add nothing.
     """
+    # De-duplicate before clustering by flight: the partial aggregate collapses
+    # a busy flight's repeated polls inside each task, so the key shuffle that
+    # the windows need carries distinct polls, not raw rows.
     polls = raw.select(*FLIGHT_KEY, "ingestion_timestamp", "flight_status").dropDuplicates()
     per_poll = Window.partitionBy(*FLIGHT_KEY, "ingestion_timestamp")
     per_flight = Window.partitionBy(*FLIGHT_KEY)
