@@ -28,6 +28,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="flightgauge", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, for example build_models or mart_delay_by_airline")
     parser.add_argument("folder", help="folder holding one <table>.parquet per table")

@@ -78,6 +78,7 @@ class PartitionedTable:
         self._writes = 0
 
     def read(self) -> DataFrame:
+        """The whole table (empty before the first write)."""
         if not self._exists:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)

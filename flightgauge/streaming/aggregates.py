@@ -88,14 +88,17 @@ def maintain(spark: SparkSession, source: str, schema: str, build, work: str,
 
 
 def weather_daily_state(spark: SparkSession, work: str) -> DataFrame:
+    """Current daily weather per airport from the stream's change log."""
     return latest_state(spark, f"{work}/changes", DAILY_KEYS, DAILY_VALUES)
 
 
 def delay_kpi_state(spark: SparkSession, work: str) -> DataFrame:
+    """Current headline KPIs from the stream's change log."""
     return latest_state(spark, f"{work}/changes", [], KPI_VALUES)
 
 
 def hourly_arrival_state(spark: SparkSession, work: str) -> DataFrame:
+    """Current hourly arrival delay per airport from the stream's change log."""
     return latest_state(spark, f"{work}/changes", HOURLY_KEYS, HOURLY_VALUES)
 
 
