@@ -70,3 +70,12 @@ def test_command_line_finds_jobs():
     assert find_job("build_models") is models.build_models
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_array_mean_matches_left_to_right_sum_exactly(spark):
+    import random
+    rnd = random.Random(3)
+    arrays = [[round(rnd.uniform(0, 5), 1) for _ in range(rnd.randint(0, 168))] for _ in range(400)]
+    got = one(spark, fn.array_mean("a"), [(a,) for a in arrays], "a array<double>")
+    for a, g in zip(arrays, got):
+        assert g == (sum(a) / len(a) if a else 0.0)
