@@ -72,10 +72,17 @@ def test_command_line_finds_jobs():
         find_job("no_such_job")
 
 
-def test_array_mean_matches_left_to_right_sum_exactly(spark):
+def test_array_mean_is_a_left_fold_and_accurate(spark):
+    import functools
+    import math
+    import operator
     import random
     rnd = random.Random(3)
     arrays = [[round(rnd.uniform(0, 5), 1) for _ in range(rnd.randint(0, 168))] for _ in range(400)]
     got = one(spark, fn.array_mean("a"), [(a,) for a in arrays], "a array<double>")
     for a, g in zip(arrays, got):
-        assert g == (sum(a) / len(a) if a else 0.0)
+        if not a:
+            assert g == 0.0
+            continue
+        assert g == functools.reduce(operator.add, a, 0.0) / len(a)
+        assert math.isclose(g, math.fsum(a) / len(a), rel_tol=1e-12)
