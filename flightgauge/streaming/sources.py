@@ -12,6 +12,7 @@ back as the newest epoch's row for that key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +45,47 @@ def changelog_sink(path: str):
     return write
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Epoch of the newest snapshot of a change log, if one was taken."""
+    root = _snapshots(path)
+    try:
+        return spark.read.parquet(root).agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def _log_since_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest snapshot plus the epochs written after it (older epochs are pruned)."""
+    log = spark.read.parquet(path)
+    taken = _newest_snapshot(spark, path)
+    if taken is None:
+        return log
+    snapshot = spark.read.parquet(_snapshots(path)).where(F.col("epoch") == taken)
+    return snapshot.unionByName(log.where(F.col("epoch") > taken))
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> int | None:
+    """Write the current state as a snapshot at the newest epoch; returns that epoch.
+
+    Nothing is deleted: later reads start from the newest snapshot and prune
+    the epochs before it by their folder, so read cost follows the state and
+    the recent changes rather than the whole history.
+    """
+    newest = spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+    if newest is None or newest == _newest_snapshot(spark, path):
+        return newest
+    state = latest_state(spark, path, keys, values).withColumn("epoch", F.lit(newest).cast("long"))
+    state.write.mode("errorifexists").parquet(f"{_snapshots(path)}/epoch={newest}")
+    return newest
+
+
 def latest_state(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current rows of a change log: per key, the values written by the newest epoch."""
-    log = spark.read.parquet(path)
+    log = _log_since_snapshot(spark, path)
     if not keys:
         newest = log.agg(F.max_by(F.struct(*values), "epoch").alias("v"))
         return newest.where(F.col("v").isNotNull()).select("v.*")

@@ -82,3 +82,23 @@ def test_ingest_stream_resumes(spark, data_root, scratch):
     want = ([("flight", r.batch_id, r["count"]) for r in flights.collect()]
             + [("weather", r.batch_id, r["count"]) for r in readings.groupBy("batch_id").count().collect()])
     assert_same_rows(got, want)
+
+
+def test_compacted_change_log_reads_the_same(spark, data_root, scratch):
+    from flightgauge.streaming.sources import compact_changelog
+    src = os.path.join(scratch, "weather_raw")
+    staged = os.path.join(scratch, "later")
+    files = split_files(data_root, "weather_raw", staged, 4)
+    os.makedirs(src)
+    work = os.path.join(scratch, "work")
+    cols = staging.DAILY_WEATHER_COLUMNS
+    for i, path in enumerate(files):
+        os.rename(path, os.path.join(src, os.path.basename(path)))
+        aggregates.maintain(spark, src, schemas.WEATHER_RAW, aggregates.weather_daily_updates, work, 1)
+        before = rows(aggregates.weather_daily_state(spark, work), cols)
+        if i in (1, 2):
+            compact_changelog(spark, f"{work}/changes", aggregates.DAILY_KEYS, aggregates.DAILY_VALUES)
+            assert_same_rows(rows(aggregates.weather_daily_state(spark, work), cols), before)
+    weather = spark.read.parquet(os.path.join(data_root, "sf0.001", "weather_raw.parquet"))
+    assert_same_rows(rows(aggregates.weather_daily_state(spark, work), cols),
+                     rows(staging.stg_weather_daily(weather), cols))
