@@ -5,13 +5,12 @@ in this library are UTC dates and hours, whatever the cluster's default.
 
 Jobs that must write (model tables, landing folders, stream checkpoints,
 lineage cuts) write under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a laptop or a
-test) does :func:`work_area` create a private folder and register it.
+``spark.checkpoint.dir``. Only a local session without that setting (a laptop or
+a test) gets a private folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,22 +60,24 @@ def _context(spark: SparkSession):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created privately only when none is set."""
+    """The folder in ``spark.checkpoint.dir``, which all executors must share.
+
+    A local session without that setting gets a private folder. A cluster
+    session without it is refused: its executors would each write to their own disk.
+    """
     sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
+        if sc is None or not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="flightgauge-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_area(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` inside the shared folder."""
-    path = f"{checkpoint_root(spark)}/flightgauge/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` inside the shared folder; writers create it."""
+    return f"{checkpoint_root(spark)}/flightgauge/{job}/{uuid.uuid4().hex}"

@@ -18,7 +18,7 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .getOrCreate())
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flightgauge-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flightgauge-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
