@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightgauge.llm import byte_bpe, decontamination, language_id, line_dedup, simhash, token_counts
+from flightgauge.llm import (
+    byte_bpe, decontamination, html_text, language_id, line_dedup, quality, simhash, token_counts, topk,
+)
 from flightgauge.sources.tables import Tables
 
 TOKEN_LIMIT = 1024
@@ -16,6 +18,27 @@ def remainder(key: str, parts: int) -> F.Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labels."""
+    tables = Tables(spark, folder)
+    held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
+    model = quality.learn(tables.documents, tables.labels.where(~held_out))
+    return (quality.score(tables.documents, model, keep=["doc_id"])
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    found = topk.top_k(Tables(spark, folder).embeddings, F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract_text(Tables(spark, folder).pages, keep=["page_id", "url"])
+    return found.select("page_id", "url", "text", "n_chars")
+
+
 def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = Tables(spark, folder).documents
