@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightgauge.llm import (
-    byte_bpe, decontamination, html_text, language_id, line_dedup, quality, simhash, token_counts, topk,
+    byte_bpe, decontamination, html_text, language_id, line_dedup, passages, quality, simhash, token_counts,
+    topk,
 )
 from flightgauge.sources.tables import Tables
 
@@ -48,6 +49,11 @@ def predicted_language(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with passages of 50 words or more that another document has too."""
+    return passages.repeated_passages(Tables(spark, folder).documents)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact token count of every document, and how much of it fits a context of 1,024 tokens."""
     counts = token_counts.token_totals(Tables(spark, folder).documents, TOKEN_LIMIT, keep=["doc_id"])
