@@ -17,14 +17,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _strict(c: Column | str, type_name: str, what: str) -> Column:
+# Shapes of valid text; casts alone also take "12d" as a number and "10:30" as a time today.
+_NUMBER = r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*$|^\s*(nan|[+-]?inf(inity)?)\s*$"
+_TIMESTAMP = r"^\s*[+-]?\d{4,}-\d{1,2}-\d{1,2}"
+
+
+def _strict(c: Column | str, type_name: str, what: str, shape: str) -> Column:
     """Cast text; a non-null value that does not parse fails the job.
 
     ``try_cast`` plus an explicit error keeps the behaviour the same whether
     or not the session runs in ANSI mode.
     """
     text = _col(c)
-    parsed = text.try_cast(type_name)
+    parsed = F.when(text.cast("string").rlike(shape), text.try_cast(type_name))
     return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"not a valid {what}: "), text))
     )
@@ -32,12 +37,12 @@ def _strict(c: Column | str, type_name: str, what: str) -> Column:
 
 def strict_timestamp(c: Column | str) -> Column:
     """ISO-8601 text (offset honoured, fraction kept) to TIMESTAMP; bad text fails."""
-    return _strict(c, "timestamp", "timestamp").cast("timestamp")
+    return _strict(c, "timestamp", "timestamp", _TIMESTAMP).cast("timestamp")
 
 
 def strict_double(c: Column | str) -> Column:
     """Numeric text to DOUBLE; bad text fails."""
-    return _strict(c, "double", "number").cast("double")
+    return _strict(c, "double", "number", _NUMBER).cast("double")
 
 
 def utc_date(c: Column | str) -> Column:

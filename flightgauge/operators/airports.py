@@ -18,8 +18,8 @@ from flightgauge.operators.ingest import tracked_codes
 # Query string of a weather request: hourly variables and the current snapshot.
 WEATHER_QUERY = "&hourly=temperature_2m,precipitation,weathercode&current_weather=true"
 
-# Most fractional digits a coordinate is written with.
-MAX_DECIMALS = 17
+# Fractional digits up to which a coordinate is tried for a shorter text than its own.
+SHORT_DECIMALS = 15
 
 
 def with_file_order(directory: DataFrame) -> DataFrame:
@@ -73,11 +73,12 @@ def parse_lookup_object(text: DataFrame) -> DataFrame:
 def plain_decimal(x: Column) -> Column:
     """Shortest fixed-point text that reads back as the same double, one decimal at least."""
     out = None
-    for d in range(1, MAX_DECIMALS + 1):
+    for d in range(1, SHORT_DECIMALS + 1):
         cond = F.round(x, d) == x
         text = F.format_string(f"%.{d}f", x)
         out = F.when(cond, text) if out is None else out.when(cond, text)
-    return F.when(x.isNotNull(), out.otherwise(F.format_string(f"%.{MAX_DECIMALS}f", x)))
+    digits = x.cast("string").cast("decimal(38,34)").cast("string")
+    return F.when(x.isNotNull(), out.otherwise(F.regexp_replace(digits, "0+$", "")))
 
 
 def weather_request_plan(coords: DataFrame, base_url: str) -> DataFrame:
@@ -97,8 +98,8 @@ def airport_lookup_issues(tracked: DataFrame, directory: DataFrame) -> DataFrame
     """Per tracked code: exact and near-miss directory rows, and the first exact match."""
     codes = tracked_codes(tracked)
     rows = (with_file_order(directory)
-            .withColumn("_norm", _normalised(F.col("iata_code")))
-            .join(codes, F.col("_norm") == F.col("code")))
+            .withColumn("_key", F.explode(F.array_distinct(F.array("iata_code", _normalised(F.col("iata_code"))))))
+            .join(codes, F.col("_key") == F.col("code")))
     exact = F.col("iata_code") == F.col("code")
     per_code = rows.groupBy("code").agg(
         F.count(F.when(exact, 1)).alias("exact_rows"),

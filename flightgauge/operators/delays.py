@@ -8,9 +8,10 @@ over already-aggregated rows (days per airport, routes per date).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightgauge import session
 from flightgauge.functions import delayed_flag, utc_date, zero_if_null
 from flightgauge.operators.enrich import FLIGHTS_INTER_SQL
 from flightgauge.operators.staging import STG_FLIGHTS_SQL
@@ -117,6 +118,11 @@ def delay_by_weather_bucket(inter: DataFrame, widths: dict[str, float] | None =
             .agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_arrival_delay")))
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation; NULL without variance, also where division by zero is an error."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def weather_delay_correlation(inter: DataFrame) -> DataFrame:
     """Pearson correlation of each daily weather measure with the delay at the same end.
 
@@ -130,7 +136,7 @@ def weather_delay_correlation(inter: DataFrame) -> DataFrame:
             x, y = F.col(f"{side}_{measure}"), F.col(f"{side}_delay")
             both = x.isNotNull() & y.isNotNull()
             name = f"{side}_{measure}"
-            aggs += [F.count(F.when(both, 1)).alias(f"n_{name}"), F.corr(x, y).alias(f"r_{name}")]
+            aggs += [F.count(F.when(both, 1)).alias(f"n_{name}"), _correlation(F.when(both, x), F.when(both, y)).alias(f"r_{name}")]
             specs.append((side, measure, name))
     one = inter.agg(*aggs)
     rows = F.explode(F.array(*[
@@ -171,10 +177,12 @@ def rank_descending(df: DataFrame, metric: str, partitions: int | None = None) -
     Distributed: rows are range-partitioned by the metric (equal values land
     in one partition), ranked inside their partition, and shifted by the
     number of rows in the partitions before it, which is a table of one row
-    per partition. No task ever holds more than its own range.
+    per partition. No task ever holds more than its own range. The ranged rows
+    are checkpointed, since a second pass would draw other range bounds.
     """
+    session.checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.desc(metric)).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, F.desc(metric)).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.rank().over(Window.partitionBy("_part").orderBy(F.desc(metric))))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

@@ -2,9 +2,9 @@
 
 The regression reduces the training rows to their 4 x 4 Gram matrix and
 moment vector in one distributed aggregate; only those 20 numbers reach the
-driver, which solves the normal equations with a pseudo-inverse (the
-minimum-norm least-squares solution when the weather measures are
-collinear). A second aggregate computes the residual sum of squares.
+driver, which solves the normal equations. Measures are centred and scaled
+first, so their units don't matter; where they are collinear, the minimum-norm
+solution is taken. A second aggregate computes the residual sum of squares.
 
 The classifier is a Spark ML pipeline (index, encode, assemble, logistic
 regression) trained on a seeded random split and scored on the held-out part.
@@ -24,6 +24,23 @@ from pyspark.sql import functions as F
 REGRESSION_TERMS = ["intercept", "precipitation", "wind_speed", "temperature"]
 
 
+def _standardised_fit(rows: DataFrame, xs: list, y) -> np.ndarray | None:
+    """Coefficients from centred and scaled measures; None if these are collinear."""
+    spread = rows.agg(*[F.avg(x) for x in xs[1:]], *[F.stddev_pop(x) for x in xs[1:]]).first()
+    means, scales = np.array(spread[:3], float), np.array(spread[3:], float)
+    if not (scales > 1e-12 * np.abs(means)).all():
+        return None
+    zs = [F.lit(1.0)] + [(x - F.lit(float(m))) / F.lit(float(s)) for x, m, s in zip(xs[1:], means, scales)]
+    sums = rows.agg(*[F.sum(a * b) for a in zs for b in zs], *[F.sum(a * y) for a in zs]).first()
+    gram, moments = np.array(sums[:16], float).reshape(4, 4), np.array(sums[16:], float)
+    if np.linalg.matrix_rank(gram, rtol=1e-10, hermitian=True) < 4:
+        return None
+    slopes = np.linalg.solve(gram, moments)
+    slopes[1:] /= scales
+    slopes[0] -= slopes[1:] @ means
+    return slopes
+
+
 def arrival_delay_regression(inter: DataFrame) -> DataFrame:
     """Least-squares fit of arrival delay on arrival-airport daily weather."""
     xs = [F.lit(1.0), F.col("arrival_precipitation"), F.col("arrival_wind_speed"), F.col("arrival_temperature")]
@@ -42,8 +59,10 @@ def arrival_delay_regression(inter: DataFrame) -> DataFrame:
         for j in range(i, 4):
             g[i, j] = g[j, i] = stats[f"g{i}{j}"]
     b = np.array([stats[f"b{i}"] for i in range(4)])
-    # The pseudo-inverse gives the minimum-norm solution when the system is singular.
-    coef = np.linalg.pinv(g, rcond=1e-12, hermitian=True) @ b
+    coef = _standardised_fit(rows, xs, y)
+    if coef is None:
+        # The pseudo-inverse gives the minimum-norm solution when the system is singular.
+        coef = np.linalg.pinv(g, rcond=1e-12, hermitian=True) @ b
     fitted = sum(F.lit(float(c)) * x for c, x in zip(coef, xs))
     sse_sst = rows.agg(F.sum((y - fitted) ** 2).alias("sse"),
                        F.sum((y - F.lit(float(stats["ybar"]))) ** 2).alias("sst")).first()
@@ -80,7 +99,7 @@ def classifier_features(inter: DataFrame) -> DataFrame:
 
 
 def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.8,
-                     reg_param: float = 0.1, max_iter: int = 25) -> DataFrame:
+                     reg_param: float = 0.1, max_iter: int = 1000) -> DataFrame:
     """Train a late-arrival classifier and report its quality on both splits.
 
     Returns one row per split with rows, accuracy, area under ROC and the
@@ -88,7 +107,8 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
     ridge penalty ``reg_param``, applied to unstandardised coefficients so
     that rare airlines and airports are not magnified, keeps the many one-hot
     columns from fitting noise, so held-out accuracy stays at or above the
-    baseline when the features carry little signal.
+    baseline when the features carry little signal. A fit that has not
+    converged after ``max_iter`` steps is an error.
     """
     # The features feed several passes (indexing, every optimiser step, scoring):
     # keep them, spilling to disk when memory is short, instead of recomputing
@@ -104,6 +124,8 @@ def delay_classifier(inter: DataFrame, seed: int = 7, train_fraction: float = 0.
     model = Pipeline(stages=[*indexers, encoder, assembler,
                              LogisticRegression(maxIter=max_iter, regParam=reg_param,
                                                 standardization=False)]).fit(train)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the delay classifier did not converge in {max_iter} steps")
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     rows = []
     for name, part in (("train", train), ("test", test)):

@@ -3,8 +3,8 @@
 Both algorithms iterate over small DataFrames (one row per airport code, one
 per route) with joins and aggregates; Spark distributes every step, and the
 driver only decides when to stop. Lineage is cut with ``checkpoint()`` into
-the shared checkpoint folder every few iterations, so a lost executor
-recomputes at most those iterations and the plans stay small.
+the shared checkpoint folder at every step, so a lost executor recomputes at
+most one step and the plans stay small.
 """
 
 from __future__ import annotations
@@ -55,7 +55,8 @@ def airport_rank(flights: DataFrame, damping: float = DAMPING, tolerance: float
     zero row per node keeps nodes without incoming routes. Each step's sums
     are checkpointed, so every plan reads only the previous step; the spread
     mass is the one number the driver reads per step. Iteration stops when
-    the largest change of any node in one step is below ``tolerance``.
+    the largest change of any node in one step is below ``tolerance``; ranks
+    that have not settled after ``max_iterations`` steps are an error.
     """
     pairs = route_counts(flights).checkpoint()
     nodes = _nodes(pairs).checkpoint()
@@ -82,23 +83,25 @@ def airport_rank(flights: DataFrame, damping: float = DAMPING, tolerance: float
         new = sums.where(F.col("dst").isNotNull()).select(
             F.col("dst").alias("iata"),
             (F.lit(base) + F.lit(damping) * F.col("c") + F.lit(spread * mass)).alias("p"))
-        done = i == max_iterations
-        if i % CHECKPOINT_EVERY == 0:
+        done = False
+        if i % CHECKPOINT_EVERY == 0 or i == max_iterations:
             change = (new.join(ranks.withColumnRenamed("p", "_old"), "iata")
                       .agg(F.max(F.abs(F.col("p") - F.col("_old")))).first()[0])
-            done = done or change is None or change < tolerance
+            done = change is None or change < tolerance
         ranks = new
         if done:
             break
+    else:
+        raise RuntimeError(f"airport ranks still change by {tolerance} or more after {max_iterations} steps")
     return ranks.select("iata", F.col("p").alias("pagerank"))
 
 
-def route_components(flights: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def route_components(flights: DataFrame) -> DataFrame:
     """Connected groups of airports (routes undirected), labelled by their smallest code.
 
-    Min-label propagation: every node takes the smallest label among itself
-    and its neighbours until no label changes; that takes as many rounds as
-    the network's diameter.
+    Every node takes the smallest label among itself and its neighbours, then
+    the label of the node it is labelled with, until no label changes. The
+    second step doubles the reach each time, so long chains need few rounds.
     """
     routes = route_counts(flights).checkpoint()
     pairs = routes.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
@@ -106,13 +109,15 @@ def route_components(flights: DataFrame, max_iterations: int = 1000) -> DataFram
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = _nodes(routes).select("iata", F.col("iata").alias("component")).checkpoint()
     n = labels.count()
-    for _ in range(max_iterations):
+    while True:
         side = _side(labels, n)
         offers = (edges.join(side, edges["a"] == side["iata"])
                   .groupBy(F.col("b").alias("iata")).agg(F.min("component").alias("offer")))
         new = (labels.join(offers, "iata", "left")
                .select("iata", F.least("component", F.coalesce("offer", "component")).alias("component"))
                .checkpoint())
+        jump = _side(new.select(F.col("iata").alias("component"), F.col("component").alias("next")), n)
+        new = new.join(jump, "component").select("iata", F.col("next").alias("component")).checkpoint()
         changed = (new.join(labels.withColumnRenamed("component", "old"), "iata")
                    .where(F.col("component") != F.col("old")).limit(1).count())
         labels = new

@@ -8,7 +8,7 @@ join, which bounds the weather side of that join by airports x days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightgauge.functions import strict_double, strict_timestamp, utc_date
@@ -50,6 +50,12 @@ def stg_weather(weather_raw: DataFrame) -> DataFrame:
     return weather_raw.select(*STG_WEATHER_COLUMNS)
 
 
+def _exact_mean(measure: str) -> Column:
+    """Mean of a measure to 12 decimals, summed exactly, so row order can't change its last bits."""
+    return (F.sum(F.col(measure).cast("decimal(26,12)")).cast("double") / F.nullif(F.count(measure), F.lit(0))
+            ).alias(measure)
+
+
 def stg_weather_daily(weather: DataFrame) -> DataFrame:
     """Mean precipitation, wind speed and temperature per airport and UTC date.
 
@@ -59,9 +65,7 @@ def stg_weather_daily(weather: DataFrame) -> DataFrame:
     """
     return (weather
             .groupBy("airport_iata", utc_date("timestamp").alias("weather_date"))
-            .agg(F.avg("precipitation").alias("precipitation"),
-                 F.avg("wind_speed").alias("wind_speed"),
-                 F.avg("temperature").alias("temperature"))
+            .agg(*[_exact_mean(c) for c in ("precipitation", "wind_speed", "temperature")])
             .select(*DAILY_WEATHER_COLUMNS))
 
 

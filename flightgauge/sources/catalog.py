@@ -38,8 +38,10 @@ def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | N
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     if _table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
+        # The full name, since the short one may be a temporary view's.
+        full = f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {full}")
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
     return spark.read.format("parquet").load(path)
