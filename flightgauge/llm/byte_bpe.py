@@ -25,7 +25,7 @@ from flightgauge.llm.pretokens import pretokens, space_chunks
 from flightgauge.llm.texts import map_texts
 
 #: Remembered pre-tokens (and chunks between spaces) per worker, and their longest in characters.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
 
 
 def pack(ids: list[int]) -> bytes:

@@ -27,7 +27,7 @@ from flightgauge.llm.pretokens import pretokens, space_chunks
 from flightgauge.llm.texts import map_texts
 
 #: Remembered pre-tokens (and chunks between spaces) per worker, and their longest in characters.
-REMEMBERED, REMEMBERED_CHARS = 700_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
 _space_runs = re.compile(r"\s{2,}").finditer
 
 
