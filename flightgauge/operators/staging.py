@@ -90,9 +90,9 @@ FROM weather_raw
 STG_WEATHER_DAILY_SQL = """
 SELECT airport_iata,
        CAST(timezone('UTC', "timestamp") AS DATE) AS weather_date,
-       AVG(precipitation) AS precipitation,
-       AVG(wind_speed) AS wind_speed,
-       AVG(temperature) AS temperature
+       CAST(SUM(CAST(precipitation AS DECIMAL(26, 12))) AS DOUBLE) / NULLIF(COUNT(precipitation), 0) AS precipitation,
+       CAST(SUM(CAST(wind_speed AS DECIMAL(26, 12))) AS DOUBLE) / NULLIF(COUNT(wind_speed), 0) AS wind_speed,
+       CAST(SUM(CAST(temperature AS DECIMAL(26, 12))) AS DOUBLE) / NULLIF(COUNT(temperature), 0) AS temperature
 FROM weather_raw
 GROUP BY 1, 2
 """
