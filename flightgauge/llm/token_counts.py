@@ -27,7 +27,7 @@ from flightgauge.llm.pretokens import pretokens, space_chunks
 from flightgauge.llm.texts import map_texts
 
 #: Remembered pre-tokens (and chunks between spaces) per worker, and their longest in characters.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
 _space_runs = re.compile(r"\s{2,}").finditer
 
 
@@ -69,22 +69,24 @@ class PrefixCounter:
         return parts
 
     def _pair_fits(self, left: bytes, right: bytes) -> bool:
-        found = self._fits.get((left, right))
-        if found is None:
-            if len(self._fits) >= 2 * REMEMBERED:
-                self._fits.clear()
-            found = self.merge(left + right) == ([left, right] if left else [right])
-            self._fits[left, right] = found
+        """Whether the encoder gives the bytes of two neighbours as these two tokens."""
+        if len(self._fits) >= REMEMBERED:
+            self._fits.clear()
+        found = self._fits[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return found
 
     def piece_counts(self, piece: str) -> array:
         """Token counts of the prefixes of one pre-token that end after each character."""
         data = piece.encode("utf-8")
         last, count = [b""], [0]
+        tokens, known, longest = self.tokens, self._fits.get, self.longest
         for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - longest if end > longest else 0, end):
                 token = data[start:end]
-                if token in self.tokens and self._pair_fits(last[start], token):
+                if token not in tokens:
+                    continue
+                fits = known((last[start], token))
+                if self._pair_fits(last[start], token) if fits is None else fits:
                     last.append(token)
                     count.append(count[start] + 1)
                     break
@@ -106,12 +108,12 @@ class PrefixCounter:
         """Counts over several pre-tokens in a row."""
         if len(pieces) == 1:
             return self._piece(pieces[0])
-        total, parts = 0, []
+        total, out = 0, array("i")
         for piece in pieces:
-            counts = np.frombuffer(self._piece(piece), np.int32) + np.int32(total)
-            total = int(counts[-1])
-            parts.append(counts.tobytes())
-        return b"".join(parts)
+            counts = array("i", self._piece(piece))
+            out.extend([n + total for n in counts] if total else counts)
+            total = out[-1]
+        return out.tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         found = self._joined(pretokens(" " + chunk))
