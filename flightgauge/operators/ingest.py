@@ -1,7 +1,7 @@
 """Ingestion: landed API responses to raw flight rows and raw weather readings.
 
-Bodies are parsed once each into Spark's VARIANT, then read with the
-declared payload schema; that tells a body that is not a JSON object (NULL
+Bodies are parsed once each into Spark's VARIANT (``with_document``), then read
+with the declared payload schema; that tells a body that is not a JSON object (NULL
 payload) apart from one whose sections are JSON null (``is_variant_null``)
 or simply missing. Everything is a narrow, per-row expression: ingestion never
 shuffles except to count, and the only join is against the tracked-airport
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightgauge.functions import array_mean
-from flightgauge.schemas import FLIGHT_PAYLOAD, FLIGHTS_RAW_COLUMNS, WEATHER_PAYLOAD
+from flightgauge.schemas import FLIGHT_PAYLOAD, WEATHER_PAYLOAD
 
 # Flights read from each page, in array order, like the API request limit.
 DEFAULT_CAP = 100
@@ -38,15 +38,31 @@ WEATHER_REJECT_REASONS = ["no_answer", "http_error", "bad_json", "null_section",
 FLIGHT_OUTCOMES = ["no_answer", "http_error", "bad_json", "ok"]
 
 
-def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+def with_document(responses: DataFrame) -> DataFrame:
+    """Adds ``document``: the body as VARIANT, NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the body
+    is parsed as the first element of an array whose second is the body's hash:
+    that is only found there if nothing but the value came before it. Of a
+    repeated key the last value counts.
+
+    The array's element comes from ``explode_outer``, which later filters cannot
+    be pushed below; otherwise they would parse every body again.
+    """
+    mark = F.xxhash64("body")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("\n,"), mark.cast("string"), F.lit("]")))
+    parsed = responses.select("*", F.explode_outer(F.array(F.struct(pair.alias("pair"), mark.alias("mark"))))
+                              .alias("parsed"))
+    whole = F.try_variant_get("parsed.pair", "$[1]", "bigint") == F.col("parsed.mark")
+    return parsed.withColumn(
+        "document", F.when(whole, F.try_variant_get("parsed.pair", "$[0]", "variant"))).drop("parsed", "body")
 
 
 def flight_page(responses: DataFrame) -> DataFrame:
     """Adds ``outcome`` and the parsed ``page`` (NULL unless the body is a JSON object)."""
     status = F.col("status")
-    parsed = responses.withColumn(
-        "page", F.when(status == 200, F.try_variant_get(_parsed(F.col("body")), "$", FLIGHT_PAYLOAD)))
+    parsed = with_document(responses).withColumn(
+        "page", F.when(status == 200, F.try_variant_get("document", "$", FLIGHT_PAYLOAD))).drop("document")
     outcome = (F.when(status.isNull(), "no_answer")
                .when(status != 200, "http_error")
                .when(F.col("page").isNull(), "bad_json")
@@ -68,16 +84,13 @@ def explode_flights(pages: DataFrame, cap: int | None = DEFAULT_CAP, keep_empty:
     Only the first ``cap`` elements are taken (the request limit), cut before
     exploding so the rest never become rows. A missing, null or empty array
     gives no rows, or with ``keep_empty`` one row with NULL ``position``.
+    (The outer form is used for both: Spark adds a filter on the array below the
+    plain one, which would read each page twice.)
     """
     data = F.col("page.data")
     first = data if cap is None else F.slice(data, 1, cap)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return pages.select("*", explode(first).alias("position", "f")).drop("page", "body")
-
-
-def cap_per_poll(elements: DataFrame, n: int) -> DataFrame:
-    """Elements within the first ``n`` of their page (for elements exploded without a cap)."""
-    return elements.where(F.col("position") < n)
+    elements = pages.select("*", F.posexplode_outer(first).alias("position", "f")).drop("page")
+    return elements if keep_empty else elements.where(F.col("position").isNotNull())
 
 
 def endpoints_present(f: Column | None = None) -> Column:
@@ -171,8 +184,7 @@ def stamp_ingestion(flights: DataFrame, poll_time: str = "fetched_at") -> DataFr
 
 def ingest_flights(responses: DataFrame, tracked: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """Raw flight rows (with ``batch_id`` and ``position``) for flights touching a tracked code."""
-    pages = flight_page(responses).where(F.col("outcome") == "ok")
-    elements = filter_region(require_endpoints(explode_flights(pages, cap)), tracked)
+    elements = filter_region(require_endpoints(explode_flights(flight_page(responses), cap)), tracked)
     return stamp_ingestion(flatten_flights(elements))
 
 
@@ -210,12 +222,12 @@ def classify_weather(responses: DataFrame) -> DataFrame:
     The output is compact (no body, no arrays), so it can be kept in memory
     between the writes of the readings and of the rejects.
     """
-    v = _parsed(F.col("body"))
+    v = F.col("document")
     doc = F.try_variant_get(v, "$", WEATHER_PAYLOAD)
     status = F.col("status")
     null_section = (F.is_variant_null(F.try_variant_get(v, "$.current_weather", "variant"))
                     | F.is_variant_null(F.try_variant_get(v, "$.hourly", "variant")))
-    parsed = responses.select("object_name", "batch_id", "fetched_at", "airport_iata", "status",
+    parsed = with_document(responses).select("object_name", "batch_id", "fetched_at", "airport_iata", "status",
                               doc.alias("doc"), null_section.alias("null_section"))
     precipitation = F.col("doc.hourly.precipitation")
     reason = (F.when(status.isNull(), "no_answer")
@@ -235,12 +247,6 @@ def classify_weather(responses: DataFrame) -> DataFrame:
     )
 
 
-def split_weather_errors(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) responses; together they hold every response once."""
-    classified = classify_weather(responses)
-    return classified.where(F.col("reason").isNull()), classified.where(F.col("reason").isNotNull())
-
-
 def weather_readings(classified: DataFrame) -> DataFrame:
     """Accepted responses as readings: landed columns plus the response name and batch."""
     return classified.where(F.col("reason").isNull()).select(
@@ -269,11 +275,6 @@ def weather_reject_report(rejects: DataFrame) -> DataFrame:
     )
 
 
-def raw_flight_rows(landed: DataFrame) -> DataFrame:
-    """Landed flight rows reduced to the raw table's 16 columns."""
-    return landed.select(*FLIGHTS_RAW_COLUMNS)
-
-
 # Reference SQL (DuckDB, parsing bodies with its own JSON functions).
 _FLIGHT_OK = "status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'"
 

@@ -23,6 +23,7 @@ from flightgauge.functions import utc_date
 from flightgauge.operators import enrich, observations, staging
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
 from flightgauge.sources import Tables, store_table
+from flightgauge.sources.tables import path_exists
 
 
 def merge_polls(current: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -64,22 +65,18 @@ def upsert_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class PartitionedTable:
-    """A parquet table partitioned by one date column, rewritten one date at a time."""
+    """A parquet table partitioned by one date column, rewritten one date at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, scratch: str,
-                 bounded_dates: bool = False):
-        """``bounded_dates`` says one date's rows always fit one task (one row per
-        flight, say); its dates are then written one file each. Otherwise rows
-        are rebalanced by date, and adaptive execution splits a large date."""
+    All its state is in the folder ``path``, so a later run continues where an earlier one ended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
         self.spark, self.path, self.schema = spark, path, schema
-        self.date_column, self.scratch = date_column, scratch
-        self.bounded_dates = bounded_dates
-        self._exists = False
-        self._writes = 0
+        self.date_column = date_column
 
     def read(self) -> DataFrame:
         """The whole table (empty before the first write)."""
-        if not self._exists:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
@@ -99,22 +96,13 @@ class PartitionedTable:
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions of the dates present in ``rows`` with ``rows``.
 
-        Once the table exists, the new rows are first written to a scratch
-        folder, which cuts their lineage to the table being replaced before
-        its partitions are swapped.
+        ``rows`` may be computed from this table: Spark writes them beside it and
+        swaps the partitions only when all tasks are done. Rows are spread by date,
+        and adaptive execution splits a large date over several tasks.
         """
-        self._writes += 1
-        if self._exists:
-            staged = f"{self.scratch}/stage_{self._writes}"
-            rows.write.mode("errorifexists").parquet(staged)
-            rows = self.spark.read.schema(self.schema).parquet(staged)
-        if self.bounded_dates:
-            rows = rows.repartition(self.date_column)
-        else:
-            rows = rows.hint("rebalance", self.date_column)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", self.date_column)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.date_column).parquet(self.path))
-        self._exists = True
 
 
 def merge_flight_batch(state: PartitionedTable, batch: DataFrame) -> None:
@@ -133,18 +121,18 @@ def _in_month(ts: str, first_day: dt.date):
             & (F.col(ts) < F.lit(nxt.isoformat()).cast("timestamp")))
 
 
-def upsert_flight_status(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_flight_status(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Replay ``flights_raw`` as batches of polls into the current flight state.
 
     Polls are grouped into monthly batches by ingestion time and merged newest
     month first, so older batches arrive late, and the last batch is merged a
     second time; the state must come out the same as the latest observation of
-    every flight.
+    every flight. ``state_folder`` keeps the state between runs; without it, a new
+    one is started.
     """
     raw = Tables(spark, folder).flights_raw.select(*schemas.FLIGHTS_RAW_COLUMNS)
-    root = session.work_area(spark, "flight_state")
-    state = PartitionedTable(spark, f"{root}/state", schemas.FLIGHTS_RAW, "flight_date", f"{root}/scratch",
-                             bounded_dates=True)
+    state = PartitionedTable(spark, state_folder or session.work_area(spark, "flight_state"),
+                             schemas.FLIGHTS_RAW, "flight_date")
     month = F.trunc(F.to_date("ingestion_timestamp"), "month")
     months = sorted((r[0] for r in raw.select(month).distinct().collect()), reverse=True)
     for m in months + months[-1:]:
@@ -200,10 +188,8 @@ class ModelStore:
     """Daily weather (by weather date) and the enriched table (by flight date), stored."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.daily = PartitionedTable(spark, f"{root}/stg_weather_daily", DAILY_SCHEMA, "weather_date",
-                                      f"{root}/scratch_daily")
-        self.inter = PartitionedTable(spark, f"{root}/flights_inter", _inter_schema(spark), "flight_date",
-                                      f"{root}/scratch_inter")
+        self.daily = PartitionedTable(spark, f"{root}/stg_weather_daily", DAILY_SCHEMA, "weather_date")
+        self.inter = PartitionedTable(spark, f"{root}/flights_inter", _inter_schema(spark), "flight_date")
 
     def build(self, flights_raw: DataFrame, weather_raw: DataFrame) -> None:
         """Full build: daily weather first, then the enriched table from it."""

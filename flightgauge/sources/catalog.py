@@ -45,9 +45,3 @@ def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | N
     else:
         spark.catalog.createTable(name, path=path, source="parquet")
     return spark.read.format("parquet").load(path)
-
-
-def table_location(spark: SparkSession, name: str) -> str:
-    """Folder the catalog currently names for ``name``."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else ""

@@ -3,17 +3,22 @@
 Each batch of accepted rows lands in its own ``batch_id=<id>`` folder
 (airport folders below it for weather). Writes use dynamic partition
 overwrite: re-running a batch replaces that batch's folder instead of adding
-a second copy, and nothing else under the landing folder is touched. Null fields are written
-as ``null`` and times keep their microseconds.
+a second copy, and no other batch is touched. What an earlier run of the batch
+left and the new run no longer gives (see ``clear_batches``) is replaced by files
+without records. Null fields are written as ``null`` and times keep their microseconds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightgauge import schemas
 from flightgauge.functions import ISO_MICROS
+from flightgauge.sources.tables import path_exists
 
+#: Columns that name the folders of landed weather; all else lands by ``batch_id`` alone.
+WEATHER_FOLDERS = ["batch_id", "airport_iata"]
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
 
 
@@ -30,6 +35,20 @@ def _write_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
        .json(path))
 
 
+def clear_batches(batches: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace what earlier runs of ``batches`` (``batch_id``) left under ``path`` by empty files.
+
+    An empty line is no JSON record. A folder that does not exist yet is left alone.
+    """
+    spark = batches.sparkSession
+    if not path_exists(spark, path):
+        return
+    earlier = spark.read.schema(", ".join(f"{c} string" for c in partition_by)).json(path)
+    stale = earlier.distinct().join(batches, "batch_id", "left_semi")
+    (stale.select(*partition_by, F.lit("").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).text(path))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """JSON lines under ``path`` with a declared schema; malformed lines fail the read."""
     return (spark.read.schema(schema)
@@ -43,10 +62,9 @@ def write_landed_flights(df: DataFrame, path: str) -> None:
                 path, ["batch_id"])
 
 
-def write_landed_weather(df: DataFrame, path: str, per_airport: bool = True) -> None:
-    """Land accepted weather rows under ``batch_id`` and, optionally, airport folders."""
-    parts = ["batch_id", "airport_iata"] if per_airport else ["batch_id"]
-    _write_json(df, path, parts)
+def write_landed_weather(df: DataFrame, path: str) -> None:
+    """Land accepted weather rows, one folder per ``batch_id`` and airport."""
+    _write_json(df, path, WEATHER_FOLDERS)
 
 
 def write_rejects(df: DataFrame, path: str) -> None:

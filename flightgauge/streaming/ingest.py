@@ -4,7 +4,9 @@ Flight responses and weather responses are read as file streams. The same
 transforms as the batch ingestion apply per micro-batch (they are stateless),
 and rows land through Spark's file sink, whose commit log makes each landed
 file visible exactly once even when a micro-batch is replayed after a
-restart. Readers of a sink folder see only committed files. Weather rejects
+restart. A response that is landed again, in whatever file, is skipped: each
+stream remembers the names of the responses it has seen (one short key each).
+Readers of a sink folder see only committed files. Weather rejects
 are quarantined by a second sink over the same classified stream. The sinks
 are separate from the batch landing folders.
 """
@@ -37,7 +39,8 @@ def run_ingest_stream(spark: SparkSession, flight_source: str, weather_source: s
     """Land flight rows, weather readings and weather rejects from new response files."""
     flights = parquet_stream(spark, flight_source, schemas.FLIGHT_RESPONSES, max_files_per_trigger)
     weather = parquet_stream(spark, weather_source, schemas.WEATHER_RESPONSES, max_files_per_trigger)
-    classified = ingest.classify_weather(weather)
+    flights = flights.dropDuplicates(["object_name"])
+    classified = ingest.classify_weather(weather).dropDuplicates(["object_name"])
     queries = [
         _sink(ingest.ingest_flights(flights, tracked), f"{work}/flights", f"{work}/checkpoints/flights",
               ["batch_id"]),

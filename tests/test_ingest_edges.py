@@ -5,10 +5,12 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightgauge import schemas
 from flightgauge.operators import airports, ingest
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
+from flightgauge.sources.landing import read_json_lines, read_landed_flights, read_landed_weather
 
 T0 = dt.datetime(2024, 2, 1)
 
@@ -139,6 +141,45 @@ def test_landing_round_trip_and_rerun(spark, tracked, scratch):
     assert rejects.first().reason == "http_error"
 
 
+def test_rerun_with_other_responses_replaces_all_the_batch_left(spark, tracked, scratch):
+    landing = Landing(scratch)
+    good = json.dumps({"data": [flight(end("CAI"), end("DXB"))]})
+    other = responses(spark, [(200, good)]).withColumn("batch_id", F.lit("other"))
+    land_flights(other, tracked, landing)
+    polls = [(200, good), (500, None)]
+    for answers in (polls, polls[::-1]):
+        resp = responses(spark, answers)
+        landed = land_flights(resp, tracked, landing)
+        ids = [r.batch_id for r in resp.orderBy("object_name").collect()]
+        ok, failed = ids if answers is polls else ids[::-1]
+        assert [r.batch_id for r in landed.collect()] == [ok]
+        assert {r.batch_id for r in read_landed_flights(spark, landing.flights).collect()} == {ok, "other"}
+        empty = read_json_lines(spark, landing.flight_polls_without_rows, "batch_id string, status int")
+        assert [r.batch_id for r in empty.collect()] == [failed]
+    reading = json.dumps({"current_weather": {"temperature": 1.0}})
+    for answer, kept in (((200, reading), 1), ((503, "down"), 0), ((200, reading), 1)):
+        land_weather(weather_rows(spark, [answer]), landing)
+        assert read_landed_weather(spark, landing.weather).count() == kept
+        assert read_json_lines(spark, landing.weather_rejects, schemas.WEATHER_REJECTS).count() == 1 - kept
+
+
+def test_body_must_be_one_json_value_and_may_repeat_keys(spark):
+    reading = '{"current_weather": {"temperature": 1.0}}'
+    bodies = {reading + "\n": None, reading + " x": "bad_json", reading + "]": "bad_json", reading + "}": "bad_json",
+              reading + "," + reading: "bad_json", '{"a": 1, ' + reading[1:-1] + ', "a": 2}': None, "": "bad_json"}
+    got = ingest.classify_weather(weather_rows(spark, [(200, b) for b in bodies]))
+    ordered = sorted(got.collect(), key=lambda r: int(r.object_name.split("_")[1].split(".")[0]))
+    assert [r.reason for r in ordered] == list(bodies.values())
+
+
+def test_bodies_are_parsed_once(spark, tracked, capsys):
+    page = responses(spark, [(200, "{}")])
+    for df in (ingest.ingest_flights(page, tracked), ingest.flight_response_audit(page, tracked),
+               ingest.weather_reject_report(ingest.ingest_weather(weather_rows(spark, [(200, "{}")]))[1])):
+        df.explain()
+        assert capsys.readouterr().out.count("parseJson") == 1
+
+
 def test_first_directory_row_wins(spark, tracked, scratch):
     # A closed predecessor listed first with no latitude, then the open airport.
     rows = [(1, "X1", "closed", "Old Cairo", None, 31.0, 0, "Egypt", "Cairo", "CAI"),

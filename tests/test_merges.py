@@ -41,12 +41,20 @@ def test_flight_state_any_order(spark, scratch):
     assert len(want) == 4
     for n, order in enumerate(itertools.permutations(range(3))):
         state = upserts.PartitionedTable(spark, os.path.join(scratch, f"s{n}"), schemas.FLIGHTS_RAW,
-                                         "flight_date", os.path.join(scratch, f"x{n}"))
+                                         "flight_date")
         for i in list(order) + [order[0]]:
             upserts.merge_flight_batch(state, raw(spark, BATCHES[i]))
         assert_same_rows(table(state.read()), want)
 
 
+def test_flight_state_continues_in_a_later_run(spark, scratch):
+    want = table(observations.latest_flight_observation(raw(spark, [r for b in BATCHES for r in b])))
+    for batch in BATCHES:
+        state = upserts.PartitionedTable(spark, os.path.join(scratch, "state"), schemas.FLIGHTS_RAW, "flight_date")
+        upserts.merge_flight_batch(state, raw(spark, batch))
+    assert_same_rows(table(state.read()), want)
+
+
 def test_raw_flight_merge_idempotent(spark):
     current = raw(spark, BATCHES[0] + BATCHES[1] + BATCHES[1][:1])
     new = raw(spark, [(K1, "landed", 2), (K2, "landed", 4)])
@@ -103,7 +111,7 @@ def test_flight_state_merge_property(spark, scratch):
     def check(bs, rnd):
         n = next(runs)
         state = upserts.PartitionedTable(spark, os.path.join(scratch, f"p{n}"), schemas.FLIGHTS_RAW,
-                                         "flight_date", os.path.join(scratch, f"q{n}"), bounded_dates=True)
+                                         "flight_date")
         order = list(range(len(bs))) + [rnd.randrange(len(bs))]
         rnd.shuffle(order)
         for i in order:

@@ -1,6 +1,7 @@
 """Streams stopped and resumed from their checkpoints equal the batch results."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -73,6 +74,9 @@ def test_ingest_stream_resumes(spark, data_root, scratch):
         os.rename(f_files[i], os.path.join(f_src, os.path.basename(f_files[i])))
         os.rename(w_files[i], os.path.join(w_src, os.path.basename(w_files[i])))
         stream_ingest.run_ingest_stream(spark, f_src, w_src, tracked, work, 1)
+    # The same responses landed again, in new files, add nothing.
+    shutil.copy(os.path.join(f_src, os.path.basename(f_files[0])), os.path.join(f_src, "again.parquet"))
+    shutil.copy(os.path.join(w_src, os.path.basename(w_files[0])), os.path.join(w_src, "again.parquet"))
     stream_ingest.run_ingest_stream(spark, f_src, w_src, tracked, work, 1)
     got = rows(stream_ingest.landed_counts(spark, work), ["source", "batch_id", "rows"])
     responses = spark.read.parquet(os.path.join(data_root, "sf0.001", "flight_responses.parquet"))
