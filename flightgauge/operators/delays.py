@@ -100,22 +100,36 @@ def rolling_airport_delay(flights: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def delay_by_weather_bucket(inter: DataFrame, widths: dict[str, float] | None = None) -> DataFrame:
+def delay_by_weather_bucket(days: DataFrame, widths: dict[str, float] | None = None) -> DataFrame:
     """Rows and mean arrival delay (NULL as 0) per arrival-weather bucket, for each measure.
 
-    One scan: each row is expanded into one (measure, value) pair per measure,
-    then a single aggregate groups all measures together.
+    ``days`` holds flights summed by arrival airport and day (``enrich.delays_by_day``).
+    Each is expanded into one (measure, value) pair per measure, then a single
+    aggregate groups all measures together.
     """
     widths = widths or WEATHER_BUCKET_WIDTHS
     pairs = F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"arrival_{m}").alias("value"), F.lit(float(w)).alias("width"))
         for m, w in widths.items()
     ])).alias("p")
-    expanded = inter.select(pairs, zero_if_null("arrival_delay").alias("delay"))
+    expanded = days.select(pairs, "flights", "arrival_delay")
     return (expanded.where(F.col("p.value").isNotNull())
             .groupBy(F.col("p.measure").alias("measure"),
                      (F.floor(F.col("p.value") / F.col("p.width")) * F.col("p.width")).alias("bucket_start"))
-            .agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("avg_arrival_delay")))
+            .agg(F.sum("flights").alias("flights"),
+                 (F.sum("arrival_delay") / F.sum("flights")).alias("avg_arrival_delay")))
+
+
+def airport_delay_trend_by_weather(days: DataFrame, tracked_codes: DataFrame) -> DataFrame:
+    """Daily arrival delay of each tracked airport beside that day's weather there.
+
+    ``days`` holds flights summed by arrival airport and day (``enrich.delays_by_day``).
+    """
+    tracked = days.join(tracked_codes, days["arrival_iata"] == tracked_codes["iata_code"], "left_semi")
+    return tracked.select(
+        "arrival_iata", "arrival_date", "flights",
+        (F.col("arrival_delay") / F.col("flights")).alias("avg_arrival_delay"), "arrival_delayed",
+        *[F.col(f"arrival_{m}").alias(m) for m in ("precipitation", "wind_speed", "temperature")])
 
 
 def _correlation(x: Column, y: Column) -> Column:
@@ -397,3 +411,13 @@ SELECT flight_status, count(*) AS flights, count(*) / (SELECT count(*) FROM f) A
        count(*) FILTER (WHERE arrival_delay > 0) AS arrival_delayed
 FROM f GROUP BY 1
 """
+
+AIRPORT_DELAY_TREND_BY_WEATHER_SQL = f"""
+WITH inter AS ({FLIGHTS_INTER_SQL})
+SELECT arrival_iata, CAST(timezone('UTC', arrival_scheduled) AS DATE) AS arrival_date, count(*) AS flights,
+       avg(coalesce(arrival_delay, 0)) AS avg_arrival_delay,
+       count(*) FILTER (WHERE arrival_delay > 0) AS arrival_delayed,
+       any_value(arrival_precipitation) AS precipitation, any_value(arrival_wind_speed) AS wind_speed,
+       any_value(arrival_temperature) AS temperature
+FROM inter WHERE arrival_iata IN (SELECT iata_code FROM tracked_airports) GROUP BY 1, 2
+"""

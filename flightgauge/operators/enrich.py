@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightgauge.functions import utc_date
+from flightgauge.functions import delayed_flag, utc_date, zero_if_null
 from flightgauge.operators.staging import STG_WEATHER_DAILY_SQL, STG_FLIGHTS_SQL
 
 # Daily-weather rows up to which the weather side is broadcast: about 50 bytes a
@@ -86,6 +86,26 @@ def flights_inter(stg_flights: DataFrame, daily: DataFrame, daily_rows: int | No
     return joined.select(*FLIGHTS_INTER_COLUMNS)
 
 
+def delays_by_day(stg_flights: DataFrame, daily: DataFrame, side: str) -> DataFrame:
+    """Flights summed per airport and day of one end, with the daily weather there.
+
+    ``side`` is ``departure`` or ``arrival``; days are those of the weather joins
+    above. ``flights`` counts rows, ``arrival_delay`` and ``departure_delay`` add up
+    minutes (NULL as 0), ``arrival_delayed`` counts late arrivals. Flights are
+    summed before the join, so single flight rows are never shuffled.
+    """
+    day = F.col("flight_date") if side == "departure" else utc_date("arrival_scheduled")
+    sums = stg_flights.groupBy(f"{side}_iata", day.alias(f"{side}_date")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(zero_if_null("arrival_delay")).alias("arrival_delay"),
+        F.sum(zero_if_null("departure_delay")).alias("departure_delay"),
+        F.count(delayed_flag("arrival_delay")).alias("arrival_delayed"),
+    )
+    weather = _weather_side(daily, side)
+    return sums.join(weather, (sums[f"{side}_iata"] == weather[f"{side}_airport_iata"])
+                     & (sums[f"{side}_date"] == weather[f"{side}_weather_date"]), "left")
+
+
 # Reference SQL (DuckDB): the enriched flight table over the raw tables.
 FLIGHTS_INTER_SQL = f"""
 WITH stg_flights AS ({STG_FLIGHTS_SQL}),

@@ -89,6 +89,13 @@ def mart_arrival_weather_impact(inter: DataFrame) -> DataFrame:
     return _weather_impact(inter, "arrival", "avg_arrival_delay")
 
 
+def weather_impact_of_days(days: DataFrame, side: str) -> DataFrame:
+    """The weather impact mart of one end, from flights summed by day (``enrich.delays_by_day``)."""
+    keys = [f"{side}_precipitation", f"{side}_wind_speed", f"{side}_temperature"]
+    means = [(F.sum(delay) / F.sum("flights")).alias(f"avg_{delay}") for delay in ("arrival_delay", "departure_delay")]
+    return worst_first(days.groupBy(*keys).agg(*means), f"avg_{side}_delay", keys)
+
+
 # Reference SQL (DuckDB) for the marts, over the raw tables.
 _WITH_INTER = f"WITH flights_inter AS ({FLIGHTS_INTER_SQL})\n"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightgauge import session
 from flightgauge.operators import modeling, network, sketches
-from flightgauge.plans.models import inter_lazy
+from flightgauge.plans.models import inter_counted
 from flightgauge.sources import Tables
 
 
@@ -24,12 +24,12 @@ def route_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares fit of arrival delay on daily arrival-airport weather."""
-    return modeling.arrival_delay_regression(inter_lazy(Tables(spark, folder)))
+    return modeling.arrival_delay_regression(inter_counted(Tables(spark, folder)))
 
 
 def delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Late-arrival classifier trained on airline, hour, route and weather; held-out quality."""
-    return modeling.delay_classifier(inter_lazy(Tables(spark, folder)))
+    return modeling.delay_classifier(inter_counted(Tables(spark, folder)))
 
 
 def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The read-only jobs build their model lazily from the raw tables, so Catalyst
 sees the whole plan: a mart that uses no weather column drops both weather
-joins (daily weather is unique on its key), and the joins that remain are
-broadcast at run time by adaptive execution once the daily aggregate has
-proved small.
+joins (daily weather is unique on its key). Jobs on delay by weather sum the
+flights by airport and day before they join the weather (``days_lazy``); those that
+need single flights with weather broadcast it if its counted size allows (``inter_counted``).
 
 ``build_models`` is the warehouse build: it stores daily weather first, then
 the enriched table from that fresh copy, both swapped in atomically, and
@@ -47,6 +47,17 @@ def inter_lazy(t: Tables) -> DataFrame:
     return enrich.flights_inter(staging.stg_flights(t.flights_raw), daily_weather(t))
 
 
+def inter_counted(t: Tables) -> DataFrame:
+    """Enriched flight table whose weather is broadcast if it is counted to be small."""
+    daily = daily_weather(t)
+    return enrich.flights_inter(staging.stg_flights(t.flights_raw), daily, daily_rows=daily.count())
+
+
+def days_lazy(t: Tables, side: str) -> DataFrame:
+    """Flights summed by airport and day of one end, with the weather there."""
+    return enrich.delays_by_day(staging.stg_flights(t.flights_raw), daily_weather(t), side)
+
+
 def flights_inter(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched flight table, stored from a freshly stored daily weather table."""
     t = Tables(spark, folder)
@@ -78,12 +89,12 @@ def mart_arrival_delay_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_departure_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Average delays per exact daily weather at the departure airport."""
-    return marts.mart_departure_weather_impact(inter_lazy(Tables(spark, folder)))
+    return marts.weather_impact_of_days(days_lazy(Tables(spark, folder), "departure"), "departure")
 
 
 def mart_arrival_weather_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Average delays per exact daily weather at the arrival airport."""
-    return marts.mart_arrival_weather_impact(inter_lazy(Tables(spark, folder)))
+    return marts.weather_impact_of_days(days_lazy(Tables(spark, folder), "arrival"), "arrival")
 
 
 MART_BUILDERS = {

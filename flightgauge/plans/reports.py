@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightgauge.operators import dashboard, delays, marts, observations, quality, staging, weather
-from flightgauge.plans.models import daily_weather, inter_lazy
+from flightgauge.plans.models import daily_weather, days_lazy, inter_counted, inter_lazy, mart_arrival_weather_impact
 from flightgauge.sources import Tables
 
 
@@ -21,17 +21,17 @@ def _flights(spark: SparkSession, folder: str) -> DataFrame:
 # Dashboard series and charts.
 def delay_by_precipitation(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series: arrival delay per daily arrival precipitation, from the weather mart."""
-    return dashboard.delay_by_precipitation(marts.mart_arrival_weather_impact(inter_lazy(Tables(spark, folder))))
+    return dashboard.delay_by_precipitation(mart_arrival_weather_impact(spark, folder))
 
 
 def delay_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series: arrival delay per daily arrival temperature, from the weather mart."""
-    return dashboard.delay_by_temperature(marts.mart_arrival_weather_impact(inter_lazy(Tables(spark, folder))))
+    return dashboard.delay_by_temperature(mart_arrival_weather_impact(spark, folder))
 
 
 def delay_by_wind_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series: arrival delay per daily arrival wind speed, from the weather mart."""
-    return dashboard.delay_by_wind_speed(marts.mart_arrival_weather_impact(inter_lazy(Tables(spark, folder))))
+    return dashboard.delay_by_wind_speed(mart_arrival_weather_impact(spark, folder))
 
 
 def top_delayed_airlines(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,12 +87,18 @@ def rolling_airport_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_by_weather_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival delay by binned arrival-airport weather, one series per measure."""
-    return delays.delay_by_weather_bucket(inter_lazy(Tables(spark, folder)))
+    return delays.delay_by_weather_bucket(days_lazy(Tables(spark, folder), "arrival"))
+
+
+def airport_delay_trend_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily arrival delay per tracked airport beside that day's weather."""
+    t = Tables(spark, folder)
+    return delays.airport_delay_trend_by_weather(days_lazy(t, "arrival"), t.tracked_airports)
 
 
 def weather_delay_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of each daily weather measure with the delay at the same end."""
-    return delays.weather_delay_correlation(inter_lazy(Tables(spark, folder)))
+    return delays.weather_delay_correlation(inter_counted(Tables(spark, folder)))
 
 
 def busiest_routes_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +172,7 @@ def delay_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 def weather_match_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight date, rows touching a tracked airport and rows that found weather."""
     t = Tables(spark, folder)
-    return quality.weather_match_coverage(inter_lazy(t), t.tracked_airports)
+    return quality.weather_match_coverage(inter_counted(t), t.tracked_airports)
 
 
 def weather_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,9 @@ from flightgauge import schemas, session
 from flightgauge.functions import utc_date
 from flightgauge.operators import enrich, observations, staging
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
+from flightgauge.plans.models import build_all
 from flightgauge.sources import Tables, store_table
+from flightgauge.sources.catalog import read_stored
 from flightgauge.sources.tables import path_exists
 
 
@@ -64,6 +66,19 @@ def upsert_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
     return store_table(merged, "weather_raw", root)
 
 
+def landing_to_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled chain: land responses, merge them into the stored raw tables, rebuild all models.
+
+    The models are built from the stored tables, read by name, so new polls reach
+    the marts. Returns the enriched flight table.
+    """
+    upsert_raw_weather(spark, folder)
+    upsert_raw_flights(spark, folder)
+    built = build_all(read_stored(spark, "flights_raw"), read_stored(spark, "weather_raw"),
+                      session.work_area(spark, "models"))
+    return built["flights_inter"]
+
+
 class PartitionedTable:
     """A parquet table partitioned by one date column, rewritten one date at a time.
 
@@ -266,3 +281,7 @@ def _raw_weather_sql() -> str:
 
 UPSERT_RAW_FLIGHTS_SQL = _raw_flights_sql()
 UPSERT_RAW_WEATHER_SQL = _raw_weather_sql()
+LANDING_TO_MARTS_SQL = f"""
+WITH merged_flights AS ({UPSERT_RAW_FLIGHTS_SQL}), merged_weather AS ({UPSERT_RAW_WEATHER_SQL})
+SELECT * FROM ({enrich.FLIGHTS_INTER_SQL.replace("flights_raw", "merged_flights").replace("weather_raw", "merged_weather")})
+"""

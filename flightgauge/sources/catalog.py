@@ -25,6 +25,16 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return any(t.name == name and not t.isTemporary for t in spark.catalog.listTables(current))
 
 
+def _full_name(spark: SparkSession, name: str) -> str:
+    """The name with catalog and database, since the short one may be a temporary view's."""
+    return f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
+
+
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a table that ``store_table`` wrote."""
+    return spark.table(_full_name(spark, name))
+
+
 def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` under ``root`` and swap it in.
 
@@ -38,8 +48,7 @@ def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | N
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     if _table_exists(spark, name):
-        # The full name, since the short one may be a temporary view's.
-        full = f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
+        full = _full_name(spark, name)
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:

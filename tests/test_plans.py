@@ -20,7 +20,7 @@ READ_ONLY = [
     reports.dedup_delay_percentage, reports.repeat_observation_report, reports.status_transitions,
     reports.airport_name_variants, reports.airline_name_variants, reports.late_observation_report,
     reports.delay_consistency_check, reports.weather_match_coverage, reports.weather_coverage_gaps,
-    reports.route_delay_trend, reports.airline_punctuality_by_airport, reports.delay_by_flight_status,
+    reports.airport_delay_trend_by_weather, reports.route_delay_trend, reports.airline_punctuality_by_airport, reports.delay_by_flight_status,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -48,3 +48,19 @@ def test_marts_read_only_needed_columns(spark, data_root):
     plan = plan_of(df)
     assert "weather_raw" not in plan
     assert "ReadSchema: struct<departure_delay:string,arrival_delay:string,airline_name:string,airline_icao:string>" in plan
+
+
+@pytest.mark.parametrize("job", [
+    models.mart_departure_weather_impact, models.mart_arrival_weather_impact, reports.delay_by_temperature,
+    reports.delay_by_weather_bucket, reports.airport_delay_trend_by_weather, reports.weather_delay_correlation,
+    reports.weather_match_coverage], ids=lambda j: j.__name__)
+def test_weather_jobs_do_not_shuffle_single_flights(spark, data_root, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_of(job(spark, os.path.join(data_root, "sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "flights_raw" in line)
+    steps = [line for line in lines[:scan] if "Exchange hashpartitioning" in line or "HashAggregate" in line]
+    assert "HashAggregate" in steps[-1]  # the step next to the scan
