@@ -216,11 +216,12 @@ def flight_response_audit(responses: DataFrame, tracked: DataFrame, cap: int = D
     )
 
 
-def classify_weather(responses: DataFrame) -> DataFrame:
+def classify_weather(responses: DataFrame, **more: Column) -> DataFrame:
     """Each response with its ``reason`` (NULL when accepted) and its reading's fields.
 
     The output is compact (no body, no arrays), so it can be kept in memory
-    between the writes of the readings and of the rejects.
+    between the writes of the readings and of the rejects. ``more`` names further
+    columns to take from the ``document``.
     """
     v = F.col("document")
     doc = F.try_variant_get(v, "$", WEATHER_PAYLOAD)
@@ -228,7 +229,8 @@ def classify_weather(responses: DataFrame) -> DataFrame:
     null_section = (F.is_variant_null(F.try_variant_get(v, "$.current_weather", "variant"))
                     | F.is_variant_null(F.try_variant_get(v, "$.hourly", "variant")))
     parsed = with_document(responses).select("object_name", "batch_id", "fetched_at", "airport_iata", "status",
-                              doc.alias("doc"), null_section.alias("null_section"))
+                              doc.alias("doc"), null_section.alias("null_section"),
+                              *[c.alias(name) for name, c in more.items()])
     precipitation = F.col("doc.hourly.precipitation")
     reason = (F.when(status.isNull(), "no_answer")
               .when(status >= 400, "http_error")
@@ -244,6 +246,7 @@ def classify_weather(responses: DataFrame) -> DataFrame:
         cw.getField("windspeed").alias("wind_speed"),
         array_mean(precipitation).alias("precipitation"),
         cw.getField("weathercode").alias("weathercode"),
+        *more,
     )
 
 

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightgauge.operators import dashboard, delays, marts, observations, quality, staging, weather
+from flightgauge import session
+from flightgauge.operators import (
+    dashboard, delays, hourly_weather, knock_on, marts, observations, quality, staging, weather,
+)
 from flightgauge.plans.models import daily_weather, days_lazy, inter_counted, inter_lazy, mart_arrival_weather_impact
 from flightgauge.sources import Tables
 
@@ -194,3 +197,18 @@ def airline_punctuality_by_airport(spark: SparkSession, folder: str) -> DataFram
 def delay_by_flight_status(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, share and delays per flight status."""
     return delays.delay_by_flight_status(_flights(spark, folder))
+
+
+# Causes of delay.
+def knock_on_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure delay per airport after late and after punctual arrivals of the same airline."""
+    latest = observations.latest_flight_observation(Tables(spark, folder).flights_raw)
+    return knock_on.knock_on_delay(staging.stg_flights(latest))
+
+
+def flights_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every flight row with the forecast for its scheduled hour at both airports."""
+    session.checkpoint_root(spark)
+    t = Tables(spark, folder)
+    forecasts = hourly_weather.hourly_forecasts(t.weather_responses).checkpoint()
+    return hourly_weather.flights_hourly_weather(staging.stg_flights(t.flights_raw), forecasts, forecasts.count())

@@ -7,6 +7,8 @@
   It is stored partitioned by flight date, and a batch rewrites only the
   dates it touches (dynamic partition overwrite), so the cost of a merge
   follows the batch, not the table's history.
+* The flight history keeps one row per period without a change. It is stored and
+  merged in the same way, and a late poll corrects the versions stored before.
 * The model refresh recomputes daily weather and the enriched table only for
   the dates touched by rows that arrived after the previous build.
 """
@@ -14,13 +16,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightgauge import schemas, session
 from flightgauge.functions import utc_date
-from flightgauge.operators import enrich, observations, staging
+from flightgauge.operators import enrich, history, observations, staging
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
 from flightgauge.plans.models import build_all
 from flightgauge.sources import Tables, store_table
@@ -136,6 +139,36 @@ def _in_month(ts: str, first_day: dt.date):
             & (F.col(ts) < F.lit(nxt.isoformat()).cast("timestamp")))
 
 
+def monthly_batches(raw: DataFrame) -> Iterator[DataFrame]:
+    """Raw flights as monthly batches of polls, newest first, so that older polls come late; the last comes twice."""
+    month = F.trunc(F.to_date("ingestion_timestamp"), "month")
+    months = sorted((r[0] for r in raw.select(month).distinct().collect()), reverse=True)
+    for first_day in months + months[-1:]:
+        yield raw.where(_in_month("ingestion_timestamp", first_day))
+
+
+def extend_history(stored: PartitionedTable, batch: DataFrame) -> None:
+    """Merge one batch of polls into the stored flight history, touching only its dates."""
+    dates = stored.dates_of(batch)
+    if dates:
+        states = history.stored_states(stored.read_dates(dates)).unionByName(history.polled_states(batch))
+        stored.overwrite_dates(history.flight_history(states))
+
+
+def flight_status_history(spark: SparkSession, folder: str, history_folder: str | None = None) -> DataFrame:
+    """Every flight's periods of unchanged status and delays, stored and extended batch by batch.
+
+    ``flights_raw`` is loaded as monthly batches of polls. ``history_folder`` keeps
+    the history between runs; without it, a new one is started.
+    """
+    raw = Tables(spark, folder).flights_raw
+    stored = PartitionedTable(spark, history_folder or session.work_area(spark, "flight_history"),
+                              history.HISTORY, "flight_date")
+    for batch in monthly_batches(raw):
+        extend_history(stored, batch)
+    return stored.read().select(*history.HISTORY_COLUMNS)
+
+
 def upsert_flight_status(spark: SparkSession, folder: str, state_folder: str | None = None) -> DataFrame:
     """Replay ``flights_raw`` as batches of polls into the current flight state.
 
@@ -148,10 +181,8 @@ def upsert_flight_status(spark: SparkSession, folder: str, state_folder: str | N
     raw = Tables(spark, folder).flights_raw.select(*schemas.FLIGHTS_RAW_COLUMNS)
     state = PartitionedTable(spark, state_folder or session.work_area(spark, "flight_state"),
                              schemas.FLIGHTS_RAW, "flight_date")
-    month = F.trunc(F.to_date("ingestion_timestamp"), "month")
-    months = sorted((r[0] for r in raw.select(month).distinct().collect()), reverse=True)
-    for m in months + months[-1:]:
-        merge_flight_batch(state, raw.where(_in_month("ingestion_timestamp", m)))
+    for batch in monthly_batches(raw):
+        merge_flight_batch(state, batch)
     return state.read().select(*schemas.FLIGHTS_RAW_COLUMNS)
 
 

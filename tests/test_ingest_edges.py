@@ -238,6 +238,24 @@ def test_directory_csv_round_trip(spark, data_root, scratch):
     assert from_csv == from_parquet
 
 
+def test_directory_positions_and_odd_text(spark, scratch):
+    from flightgauge.sources.airports import DIRECTORY_COLUMNS, load_airport_directory
+    # Made-up airports, in two files.
+    names = ["a, b", 'say ""hi""', "two\r\nlines\nmore", " padded ", "back\\slash", "中文", "null", "\\N"]
+    order = list(DIRECTORY_COLUMNS)[::-1]
+    for number in (0, 1):
+        lines = [",".join(order)]
+        for i, name in enumerate(names):
+            row = dict.fromkeys(order, "") | {"airport_id": str(9007199254740993 + i), "name": f'"{name}"', "latitude_deg": "0.1"}
+            lines.append(",".join(row[c] for c in order))
+        with open(os.path.join(scratch, f"part-{number}.csv"), "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    rows = sorted(load_airport_directory(spark, scratch).collect())
+    assert [r.position for r in rows] == list(range(1, 17))
+    assert [r.name for r in rows] == [n.replace('""', '"') for n in names] * 2
+    assert rows[3].airport_id == 9007199254740996 and rows[3].iata_code is None and rows[3].latitude_deg == 0.1
+
+
 def test_plain_decimal_is_shortest_for_many_coordinates(spark):
     import random
     rnd = random.Random(5)
