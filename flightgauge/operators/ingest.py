@@ -388,3 +388,10 @@ SELECT (SELECT count(*) FROM wc WHERE reason IS NULL) AS weather_saved,
           OR NOT json_valid(body) OR json_type(body) <> 'OBJECT') AS flight_polls_failed,
        (SELECT count(*) FROM fl) AS flights_saved
 """
+
+COMPACT_LANDING_SQL = f"""
+WITH r AS (SELECT 'flight' AS source, batch_id, ingestion_timestamp AS t FROM ({INGEST_FLIGHTS_SQL})
+           UNION ALL SELECT 'weather', batch_id, "timestamp" FROM ({INGEST_WEATHER_SQL}))
+SELECT source, CAST(timezone('UTC', t) AS DATE) AS day, count(DISTINCT batch_id) AS batches, count(*) AS rows,
+       min(t) AS first_time, max(t) AS last_time FROM r GROUP BY 1, 2
+"""

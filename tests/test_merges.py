@@ -143,3 +143,21 @@ def test_day_spans_and_range_filter(spark):
     df = spark.createDataFrame(rows, "t timestamp")
     kept = [r.t for r in df.where(upserts.within_days("t", days)).collect()]
     assert kept == [dt.datetime(2024, 3, 3), dt.datetime(2024, 3, 5, 23, 59, 59), dt.datetime(2024, 3, 9, 12)]
+
+
+def test_compacted_batches_are_replaced(spark, scratch):
+    from flightgauge.sources.compaction import compact_batches, read_compacted
+    schema, root = "batch_id string, n int, at timestamp", f"{scratch}/compacted"
+
+    def land(rows, batches):  # made-up rows: batch, number, day of January
+        landed = spark.createDataFrame([(b, n, dt.datetime(2024, 1, d)) for b, n, d in rows], schema)
+        compact_batches(landed, spark.createDataFrame([(b,) for b in batches], "batch_id string"), root, "at")
+        return sorted((r.batch_id, r.n, r.day.day) for r in read_compacted(spark, root, schema).collect())
+
+    first = [("a", 1, 1), ("a", 1, 1), ("b", 2, 1), ("c", None, 2)]
+    assert land(first, "abc") == land(first, "abc") == first
+    # Batch b now gives a row of another day, and c none.
+    assert land([("b", 3, 4)], "bc") == [("a", 1, 1), ("a", 1, 1), ("b", 3, 4)]
+    # A run that broke off left rows but no list of batches.
+    spark.createDataFrame([("a", 9, dt.datetime(2024, 1, 1))], schema).write.parquet(f"{root}/rows/run=3/day=2024-01-01")
+    assert land([], []) == [("a", 1, 1), ("a", 1, 1), ("b", 3, 4)]
