@@ -20,7 +20,8 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flightgauge-tests-"))
     s.sparkContext.setLogLevel("ERROR")
-    yield s
+    from flightgauge.session import configure
+    yield configure(s)
 
 
 @pytest.fixture(scope="session")
