@@ -204,3 +204,14 @@ def test_empty_tables(spark):
         assert found.count() == 0
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert topk.top_k(vectors, F.col("vec_id") % 2 == 0).count() == 0
+
+
+def test_copies_of_a_passage_beside_many_variants(spark):
+    texts = []
+    for _ in range(8):
+        notice = prose(50).split()
+        variant = " ".join([*notice[:16], "other", *notice[17:33], "names", *notice[34:]])
+        texts += [f"{prose(60)} {passage} {prose(60)}" for passage in [" ".join(notice)] * 2 + [variant] * 20]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(make(spark, texts)).collect()}
+    assert set(found) == set(range(len(texts)))
+    assert all(found[i]["other_id"] == i + 1 and found[i + 1]["other_id"] == i for i in range(0, len(texts), 22))
