@@ -215,3 +215,11 @@ def test_copies_of_a_passage_beside_many_variants(spark):
     found = {r["doc_id"]: r for r in passages.repeated_passages(make(spark, texts)).collect()}
     assert set(found) == set(range(len(texts)))
     assert all(found[i]["other_id"] == i + 1 and found[i + 1]["other_id"] == i for i in range(0, len(texts), 22))
+
+
+def test_passage_classes_span_copies(spark):
+    one, two, three = prose(60), prose(60), prose(60)
+    a, d = f"{one} {prose(50)} {two}", f"{two} {prose(50)} {three}"
+    texts = [a, a, f"{one} {prose(90)}", d, d, f"{prose(90)} {three}", prose(200), *[prose(80)] * 2]
+    found = {r["doc_id"]: r["class_id"] for r in passages.repeated_passages(make(spark, texts)).collect()}
+    assert found == {**dict.fromkeys(range(6), 0), 7: 7, 8: 7}
