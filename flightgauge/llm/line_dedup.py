@@ -6,8 +6,8 @@ above the threshold are boilerplate; those near it get an exact distinct count.
 A boilerplate line stays in one document, the one with the smallest id, and goes
 from all others, so no text is lost altogether.
 
-Only built-in DataFrame functions are used. Lines are compared after trimming;
-shorter ones than ``min_chars`` are everyday phrases and always stay. Null texts
+Only built-in DataFrame functions are used. Lines are compared after trimming, and
+the number of sites alone decides, however short they are. Empty lines stay. Null texts
 stay null, null sites count as no site, and a document whose lines all go keeps
 an empty text. Rows with the same id are one document here.
 """
@@ -28,17 +28,17 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str, site: str, min_chars: int) -> DataFrame:
-    """The distinct long lines of each document: ``doc``, ``site`` and ``line`` (a hash)."""
-    hashes = F.transform(F.filter(F.split(text, "\n", -1), lambda x: F.length(F.trim(x)) >= min_chars), line_hash)
+def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
+    """The distinct lines, but for empty ones, of each document: ``doc``, ``site`` and ``line`` (a hash)."""
+    hashes = F.transform(F.filter(F.split(text, "\n", -1), lambda x: F.trim(x) != ""), line_hash)
     return docs.select(F.col(doc_id).alias("doc"), F.col(site).alias("site"),
                        F.explode(F.array_distinct(hashes)).alias("line"))
 
 
-def spread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20, doc_id: str = "doc_id",
+def spread_lines(docs: DataFrame, min_sites: int = 10, doc_id: str = "doc_id",
                  text: str = "text", site: str = "source") -> DataFrame:
     """Lines (``line``, a hash) on ``min_sites`` sites or more, and the document (``keeper``) that keeps each."""
-    lines = _lines(docs, doc_id, text, site, min_chars)
+    lines = _lines(docs, doc_id, text, site)
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("site").cast("string"), F.lit(SKETCH_BITS))).alias("sites"),
         F.min("doc").alias("keeper")).where(F.col("sites") >= min_sites * (1 - MARGIN)).checkpoint()
@@ -49,15 +49,15 @@ def spread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20, doc_
     return clear.select("line", "keeper").union(near.join(exact, "line").select("line", "keeper"))
 
 
-def remove_spread_lines(docs: DataFrame, min_sites: int = 10, min_chars: int = 20, doc_id: str = "doc_id",
+def remove_spread_lines(docs: DataFrame, min_sites: int = 10, doc_id: str = "doc_id",
                         text: str = "text", site: str = "source") -> DataFrame:
     """Every document with its boilerplate lines removed, and ``n_lines_removed``."""
-    spread = spread_lines(docs, min_sites, min_chars, doc_id, text, site).checkpoint()
-    gone = (_lines(docs, doc_id, text, site, min_chars).select("doc", "line").join(spread, "line")
+    spread = spread_lines(docs, min_sites, doc_id, text, site).checkpoint()
+    gone = (_lines(docs, doc_id, text, site).select("doc", "line").join(spread, "line")
             .where(~F.col("doc").eqNullSafe(F.col("keeper")))
             .groupBy("doc").agg(F.collect_set("line").alias("__gone")))
     lines = F.split(text, "\n", -1)
-    kept = F.filter(lines, lambda x: (F.length(F.trim(x)) < min_chars) | ~F.array_contains("__gone", line_hash(x)))
+    kept = F.filter(lines, lambda x: ~F.array_contains("__gone", line_hash(x)))
     joined = docs.drop("n_lines_removed").join(gone, F.col(doc_id).eqNullSafe(F.col("doc")), "left")
     new = F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("__gone").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).cast("bigint")

@@ -127,13 +127,14 @@ def test_languages(spark):
 
 def test_lines_on_many_sites(spark):
     notice, local = "All rights reserved by the publisher.", "This line is on a few sites only."
-    rows = [(i, f"{prose(8)}\n{notice}\nOk.\n{local if i < 8 else prose(9)}", f"site{i % 16}") for i in range(60)]
+    rows = [(i, f"{prose(8)}\n{notice}\nOk.\n\n{local if i < 8 else prose(9)}", f"site{i % 16}") for i in range(60)]
     rows += [(100, None, "site1"), (101, "", None), (102, notice, None), (102, notice, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(4)
     for sites, gone in ((16, True), (17, False)):
         found = {r["doc_id"]: r for r in line_dedup.remove_spread_lines(docs, min_sites=sites).collect()}
         assert notice in found[0]["text"] and (notice not in found[1]["text"]) == gone
-        assert local in found[1]["text"] and "Ok." in found[1]["text"]
+        assert "Ok." in found[0]["text"] and ("Ok." not in found[1]["text"]) == gone
+        assert local in found[1]["text"] and "\n\n" in found[1]["text"]
         assert found[100]["text"] is None and found[101]["text"] == "" and found[102]["text"] == ("" if gone else notice)
 
 
