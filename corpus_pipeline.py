@@ -18,8 +18,11 @@ from flightgauge.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose text has a language; ``lang`` is filled where it was null."""
-    found = language_id.identify(docs, language_id.learn(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    """Keep documents whose text has letters; ``lang`` is filled where it was null.
+
+    Without any labels to learn languages from, it is filled with ``und``.
+    """
+    found = language_id.identify(docs, language_id.learn(docs)).where(F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from flightgauge.llm import (
     byte_bpe, components, decontamination, html_text, language_id, line_dedup, passages, quality, simhash,
     token_counts, topk,
@@ -224,3 +225,9 @@ def test_passage_classes_span_copies(spark):
     texts = [a, a, f"{one} {prose(90)}", d, d, f"{prose(90)} {three}", prose(200), *[prose(80)] * 2]
     found = {r["doc_id"]: r["class_id"] for r in passages.repeated_passages(make(spark, texts)).collect()}
     assert found == {**dict.fromkeys(range(6), 0), 7: 7, 8: 7}
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = make(spark, ["Some words.", None, "", "12 !?", "漢字"]).withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in found) == [(0, "und"), (4, "und")]
