@@ -231,3 +231,10 @@ def test_documents_without_any_language_label_stay(spark):
     docs = make(spark, ["Some words.", None, "", "12 !?", "漢字"]).withColumn("lang", F.lit(None).cast("string"))
     found = corpus_pipeline.identify_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(0, "und"), (4, "und")]
+
+
+def test_every_occurrence_of_a_passage_counts(spark):
+    shared = prose(60)
+    texts = [f"{shared} {prose(80)} {shared} {prose(70)} {shared}", f"{prose(90)} {shared} {prose(40)}"]
+    found = {r["doc_id"]: r["n_repeated"] for r in passages.repeated_passages(make(spark, texts)).collect()}
+    assert found == {0: 180, 1: 60}
