@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightgauge.llm import (
-    byte_bpe, decontamination, html_text, language_id, line_dedup, passages, quality, simhash, token_counts,
-    topk,
+    byte_bpe, decontamination, html_text, language_id, line_dedup, passages, personal_data, quality, simhash,
+    source_divergence, token_counts, topk, vector_codes,
 )
+from flightgauge.operators.enrich import BROADCAST_LIMIT_ROWS, bounded_broadcast
 from flightgauge.sources.tables import Tables
 
 TOKEN_LIMIT = 1024
@@ -93,3 +96,35 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document without the lines that spread over ten sites or more."""
     return (line_dedup.remove_spread_lines(Tables(spark, folder).documents)
             .select("doc_id", "text", "n_lines_removed"))
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, its error and that of all vectors with its label, and a digest of the codebooks."""
+    vectors = Tables(spark, folder).embeddings
+    codebooks = vector_codes.learn_codebooks(vectors)
+    found = vector_codes.encode(vectors, codebooks, keep=["vec_id", "label"])
+    # Sums by label are merged in each task, so a label with many vectors sends as little as others.
+    sums = found.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    joined = found.join(bounded_broadcast(sums, sums.count(), BROADCAST_LIMIT_ROWS),
+                        F.col("label").eqNullSafe(F.col("__label")))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return joined.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pieces of personal data each document holds, and where."""
+    found = personal_data.find_personal_data(Tables(spark, folder).documents)
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in personal_data.PATTERNS]
+    fixed = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return source_divergence.divergence(Tables(spark, folder).documents)
