@@ -119,10 +119,12 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-              for kind in personal_data.PATTERNS]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     fixed = F.filter("spans", lambda s: s["kind"] != "term")
-    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, personal_data.PATTERNS), F.sha2(joined(fixed), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
 
 
 def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,11 +114,14 @@ def disclosing_terms(docs: DataFrame, text: str = "text", min_texts: int = MIN_T
                      disclosure: float = DISCLOSURE) -> DataFrame:
     """``term``: the words that reveal a protected entity almost as well as the entity itself."""
     body = _body(text)
-    # The word '' stands for the entity alone, so that its own documents are counted beside the pairs.
-    found = [F.transform(entities(body, kind), lambda m, kind=kind: F.transform(
-        F.concat(F.array(F.lit("")), _words_near(m)),
-        lambda word: F.struct(F.concat(F.lit(f"{kind}:"), m["match"]).alias("entity"), word.alias("term")))) for kind in PATTERNS]
-    pairs = docs.select(F.xxhash64(body).alias("text"), F.explode(F.array_distinct(F.flatten(F.concat(*found)))).alias("pair"))
+
+    def with_words(kind: str) -> Column:
+        # The word '' stands for the entity alone, so that its own documents are counted beside the pairs.
+        return F.transform(entities(body, kind), lambda m: F.transform(
+            F.concat(F.array(F.lit("")), _words_near(m)),
+            lambda word: F.struct(F.concat(F.lit(f"{kind}:"), m["match"]).alias("entity"), word.alias("term"))))
+
+    pairs = docs.select(F.xxhash64(body).alias("text"), F.explode(F.array_distinct(F.flatten(F.concat(*map(with_words, PATTERNS))))).alias("pair"))
     pairs = (pairs.groupBy("pair.entity", "pair.term", "text").agg(F.count("*").alias("documents"))
              .groupBy("entity", "term").agg(F.sum("documents").alias("near"), F.count("*").alias("texts"))
              .where(F.col("texts") >= min_texts).checkpoint())

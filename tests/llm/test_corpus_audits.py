@@ -1,12 +1,13 @@
 """Vector codes, personal data and source divergence against plain versions of their rules, on rows made up here."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from flightgauge.llm import personal_data, source_divergence, vector_codes
+from flightgauge.llm import jobs, personal_data, source_divergence, vector_codes
 
 RANDOM = np.random.default_rng(9)
 SCHEMA = "doc_id bigint, text string, lang string, source string, spans string, term string"
@@ -125,3 +126,25 @@ def test_source_divergence(spark, monkeypatch):
         found = source_divergence.divergence(make(spark, rows), min_documents=5)
         assert sorted(map(tuple, found.collect())) == want
     assert source_divergence.divergence(make(spark, rows).limit(0)).count() == 0
+
+
+def test_reports_hold_whole_results(spark, data_root):
+    folder = f"{data_root}/odd"
+    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = jobs.personal_data_report(spark, folder).collect()
+    assert {r["doc_id"] for r in found} == set(docs)
+    for r in found:
+        want = plain_entities(docs[r["doc_id"]])
+        text = ",".join(f"{kind}:{start}:{end}" for kind, start, end in want)
+        assert r["base_sha256"] == hashlib.sha256(text.encode()).hexdigest() and r["spans"].startswith(text)
+        assert [r[f"n_{k}"] for k in personal_data.PATTERNS] == [[w[0] for w in want].count(k) for k in personal_data.PATTERNS]
+    codes = jobs.vector_code_report(spark, folder).collect()
+    vectors = {r["vec_id"]: r for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()}
+    books, want = plain_codes([(i, r["embedding"]) for i, r in vectors.items() if r["embedding"] and all(
+        x is not None and np.isfinite(x) for x in r["embedding"])], 256, 4)
+    digest = hashlib.sha256(",".join(str(x) for part in books for entry in part for x in entry).encode()).hexdigest()
+    by_label = Counter()
+    for i, (_, error) in want.items():
+        by_label[vectors[i]["label"]] += error
+    assert {r["vec_id"]: tuple(r)[1:] for r in codes} == {
+        i: ("".join(f"{c:02x}" for c in code), error, by_label[vectors[i]["label"]], digest) for i, (code, error) in want.items()}
