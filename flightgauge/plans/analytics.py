@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightgauge import session
-from flightgauge.operators import modeling, network, sketches
-from flightgauge.plans.models import inter_counted
+from flightgauge.operators import drivers, modeling, network, sketches, staging
+from flightgauge.plans.models import daily_weather, inter_counted
 from flightgauge.sources import Tables
 
 
@@ -27,6 +27,12 @@ def arrival_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.arrival_delay_regression(inter_counted(Tables(spark, folder)))
 
 
+def delay_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the arrival delay airline, airports, hour and weather explain, alone and beside each other."""
+    t = Tables(spark, folder)
+    return drivers.delay_drivers(staging.stg_flights(t.flights_raw), daily_weather(t))
+
+
 def delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Late-arrival classifier trained on airline, hour, route and weather; held-out quality."""
     return modeling.delay_classifier(inter_counted(Tables(spark, folder)))
