@@ -1,10 +1,9 @@
 """Landed rows compacted: one dataset per source, divided by day, in few files.
 
-Each run adds a folder with the rows of the batches it was given, and after
-checking these against the landed rows, a list of its batches. Readers take every
-batch from the newest run that lists it. So a batch landed again replaces its
-earlier rows, the cost of a run follows its own batches, and a run that breaks off is
-as good as none: the landing folders are only read, and may go once a run has ended.
+Each run adds the rows of the batches it was given (see ``runs``), after checking
+them against the landed rows. So a batch landed again replaces its earlier rows, and
+the cost of a run follows its own batches. The landing folders are only read, and may
+go once a run has ended.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightgauge.functions import utc_date
-from flightgauge.sources.tables import path_exists
+from flightgauge.sources.runs import end_run, rows_that_count, start_run
 
 
 def _digest(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -22,30 +21,20 @@ def _digest(rows: DataFrame, columns: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("hashes"))
 
 
-def _batches(spark: SparkSession, root: str) -> DataFrame:
-    """The newest run that lists each batch."""
-    listed = spark.read.schema("batch_id string, run bigint").parquet(f"{root}/batches")
-    return listed.groupBy("batch_id").agg(F.max("run").alias("run"))
-
-
 def compact_batches(landed: DataFrame, batches: DataFrame, root: str, time: str) -> None:
     """Add the ``landed`` rows of ``batches`` (``batch_id``) to the dataset in ``root``; ``time`` gives a row's day."""
-    spark, run = landed.sparkSession, 0
-    if path_exists(spark, f"{root}/batches"):
-        run = (_batches(spark, root).agg(F.max("run")).first()[0] or 0) + 1
-    # A run that broke off may have left rows under this number, without a list of batches.
-    while path_exists(spark, f"{root}/rows/run={run}"):
-        run += 1
+    spark = landed.sparkSession
+    run = start_run(spark, root)
     path = f"{root}/rows/run={run}"
     (landed.withColumn("day", utc_date(time)).hint("rebalance", "day")
      .write.mode("errorifexists").partitionBy("day").parquet(path))
     copy = spark.read.schema(landed.schema).parquet(path)
     if not _digest(landed, landed.columns).exceptAll(_digest(copy, landed.columns)).isEmpty():
         raise RuntimeError(f"the compacted rows in {path} differ from the landed ones")
-    batches.select("batch_id").distinct().coalesce(1).write.mode("errorifexists").parquet(f"{root}/batches/run={run}")
+    end_run(batches, root, run)
 
 
 def read_compacted(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All compacted rows with the landed columns of ``schema`` and their ``day``."""
     rows = spark.read.schema(f"{schema}, day date, run bigint").parquet(f"{root}/rows")
-    return rows.join(_batches(spark, root), ["batch_id", "run"], "left_semi").drop("run")
+    return rows_that_count(rows, root)

@@ -1,52 +1,37 @@
 """Landing folders: JSON lines written per batch and read back with a schema.
 
-Each batch of accepted rows lands in its own ``batch_id=<id>`` folder
-(airport folders below it for weather). Writes use dynamic partition
-overwrite: re-running a batch replaces that batch's folder instead of adding
-a second copy, and no other batch is touched. What an earlier run of the batch
-left and the new run no longer gives (see ``clear_batches``) is replaced by files
-without records. Null fields are written as ``null`` and times keep their microseconds.
+Each batch of accepted rows lands in its own ``batch_id=<id>`` folder (airport
+folders below it for weather), within the folder of its run. A rerun of a batch
+replaces its rows in one step, when all are written (see ``runs``); until then, and if
+the rerun fails, readers find the earlier ones. No other batch is touched. Null fields
+are written as ``null`` and times keep their microseconds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightgauge import schemas
 from flightgauge.functions import ISO_MICROS
-from flightgauge.sources.tables import path_exists
+from flightgauge.sources.runs import end_run, rows_that_count, start_run
 
-#: Columns that name the folders of landed weather; all else lands by ``batch_id`` alone.
-WEATHER_FOLDERS = ["batch_id", "airport_iata"]
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
 
 
-def _write_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def land(rows: DataFrame, batches: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Land the ``rows`` of ``batches`` (``batch_id``) in ``path``; returns them, read from their files."""
+    spark = rows.sparkSession
+    run = start_run(spark, path)
     # Cluster rows by folder first: each folder (one poll, or one airport's
     # reading of one run, so always small) is written by one task as one file,
     # and the tasks write their folders in parallel.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(parts, *partition_by)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .options(**_JSON_OPTIONS)
-       .partitionBy(*partition_by)
-       .json(path))
-
-
-def clear_batches(batches: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace what earlier runs of ``batches`` (``batch_id``) left under ``path`` by empty files.
-
-    An empty line is no JSON record. A folder that does not exist yet is left alone.
-    """
-    spark = batches.sparkSession
-    if not path_exists(spark, path):
-        return
-    earlier = spark.read.schema(", ".join(f"{c} string" for c in partition_by)).json(path)
-    stale = earlier.distinct().join(batches, "batch_id", "left_semi")
-    (stale.select(*partition_by, F.lit("").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).text(path))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(parts, *partition_by).write.mode("errorifexists").options(**_JSON_OPTIONS)
+     .partitionBy(*partition_by).json(f"{path}/rows/run={run}"))
+    end_run(batches, path, run)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return read_json_lines(spark, f"{path}/rows/run={run}", schema).select(*rows.columns)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -56,30 +41,35 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .json(path))
 
 
-def write_landed_flights(df: DataFrame, path: str) -> None:
+def read_landed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that count of all batches landed in ``path``, with the columns of ``schema``."""
+    rows = read_json_lines(spark, f"{path}/rows", f"{schema}, run bigint")
+    return rows_that_count(rows, path).select(*StructType.fromDDL(schema).names)
+
+
+def write_landed_flights(rows: DataFrame, batches: DataFrame, path: str) -> DataFrame:
     """Land kept flight rows, one folder per ``batch_id``."""
-    _write_json(df.select(*[c.split(" ")[0] for c in schemas.LANDED_FLIGHTS.split(", ")]),
-                path, ["batch_id"])
+    return land(rows.select(*StructType.fromDDL(schemas.LANDED_FLIGHTS).names), batches, path, ["batch_id"])
 
 
-def write_landed_weather(df: DataFrame, path: str) -> None:
+def write_landed_weather(rows: DataFrame, batches: DataFrame, path: str) -> DataFrame:
     """Land accepted weather rows, one folder per ``batch_id`` and airport."""
-    _write_json(df, path, WEATHER_FOLDERS)
+    return land(rows, batches, path, ["batch_id", "airport_iata"])
 
 
-def write_rejects(df: DataFrame, path: str) -> None:
+def write_rejects(rows: DataFrame, batches: DataFrame, path: str) -> DataFrame:
     """Land set-aside responses (with their reason or status), one folder per batch."""
-    _write_json(df, path, ["batch_id"])
+    return land(rows, batches, path, ["batch_id"])
 
 
 def read_landed_flights(spark: SparkSession, path: str) -> DataFrame:
     """Read landed flight rows with the declared schema (batch folders included)."""
-    return read_json_lines(spark, path, schemas.LANDED_FLIGHTS)
+    return read_landed(spark, path, schemas.LANDED_FLIGHTS)
 
 
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Read landed weather rows with the declared schema."""
-    return read_json_lines(spark, path, schemas.LANDED_WEATHER)
+    return read_landed(spark, path, schemas.LANDED_WEATHER)
 
 
 def read_flight_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

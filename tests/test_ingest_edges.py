@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightgauge import schemas
 from flightgauge.operators import airports, ingest
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
-from flightgauge.sources.landing import read_json_lines, read_landed_flights, read_landed_weather
+from flightgauge.sources.landing import read_landed, read_landed_flights, read_landed_weather
 
 T0 = dt.datetime(2024, 2, 1)
 
@@ -154,13 +154,26 @@ def test_rerun_with_other_responses_replaces_all_the_batch_left(spark, tracked,
         ok, failed = ids if answers is polls else ids[::-1]
         assert [r.batch_id for r in landed.collect()] == [ok]
         assert {r.batch_id for r in read_landed_flights(spark, landing.flights).collect()} == {ok, "other"}
-        empty = read_json_lines(spark, landing.flight_polls_without_rows, "batch_id string, status int")
+        empty = read_landed(spark, landing.flight_polls_without_rows, "batch_id string, status int")
         assert [r.batch_id for r in empty.collect()] == [failed]
     reading = json.dumps({"current_weather": {"temperature": 1.0}})
     for answer, kept in (((200, reading), 1), ((503, "down"), 0), ((200, reading), 1)):
         land_weather(weather_rows(spark, [answer]), landing)
         assert read_landed_weather(spark, landing.weather).count() == kept
-        assert read_json_lines(spark, landing.weather_rejects, schemas.WEATHER_REJECTS).count() == 1 - kept
+        assert read_landed(spark, landing.weather_rejects, schemas.WEATHER_REJECTS).count() == 1 - kept
+
+
+def test_a_rerun_that_fails_leaves_the_earlier_rows(spark, tracked, scratch):
+    landing = Landing(scratch)
+    good = responses(spark, [(200, json.dumps({"data": [flight(end("CAI"), end("DXB"))]}))])
+    before = [tuple(r) for r in land_flights(good, tracked, landing).collect()]
+    # Made to fail while its rows are written.
+    broken = good.withColumn("body", F.when(F.raise_error(F.lit("lost")).isNull(), F.col("body")))
+    with pytest.raises(Exception, match="lost"):
+        land_flights(broken, tracked, landing)
+    assert [tuple(r) for r in read_landed_flights(spark, landing.flights).collect()] == before
+    assert [tuple(r) for r in land_flights(good, tracked, landing).collect()] == before
+    assert read_landed_flights(spark, landing.flights).count() == len(before)
 
 
 def test_body_must_be_one_json_value_and_may_repeat_keys(spark):
