@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 
 from flightgauge.session import build_session
-from flightgauge.plans import analytics, ingestion, models, reports, upserts
+from flightgauge.plans import analytics, chain, ingestion, models, reports, upserts
 from flightgauge.streaming import aggregates, ingest
 
-_MODULES = (models, reports, ingestion, upserts, analytics, aggregates, ingest)
+_MODULES = (models, reports, ingestion, chain, upserts, analytics, aggregates, ingest)
 
 
 def find_job(name: str):

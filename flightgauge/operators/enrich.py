@@ -75,15 +75,16 @@ def join_arrival_weather(flights: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def flights_inter(stg_flights: DataFrame, daily: DataFrame, daily_rows: int | None = None,
-                  broadcast_limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+                  broadcast_limit: int = BROADCAST_LIMIT_ROWS, keep: list[str] | None = None) -> DataFrame:
     """Typed flights with departure and arrival daily weather; one row per flight row.
 
     ``daily_rows`` is the counted size of ``daily`` when the caller knows it
-    (for instance after storing it); it decides whether to broadcast.
+    (for instance after storing it); it decides whether to broadcast. ``keep``
+    names further columns of the flights to pass on.
     """
     side = bounded_broadcast(daily, daily_rows, broadcast_limit)
     joined = join_arrival_weather(join_departure_weather(stg_flights, side), side)
-    return joined.select(*FLIGHTS_INTER_COLUMNS)
+    return joined.select(*FLIGHTS_INTER_COLUMNS, *(keep or []))
 
 
 def delays_by_day(stg_flights: DataFrame, daily: DataFrame, side: str) -> DataFrame:
@@ -101,6 +102,11 @@ def delays_by_day(stg_flights: DataFrame, daily: DataFrame, side: str) -> DataFr
         F.sum(zero_if_null("departure_delay")).alias("departure_delay"),
         F.count(delayed_flag("arrival_delay")).alias("arrival_delayed"),
     )
+    return weather_of_days(sums, daily, side)
+
+
+def weather_of_days(sums: DataFrame, daily: DataFrame, side: str) -> DataFrame:
+    """Flights summed by airport and day of one end, with the daily weather there."""
     weather = _weather_side(daily, side)
     return sums.join(weather, (sums[f"{side}_iata"] == weather[f"{side}_airport_iata"])
                      & (sums[f"{side}_date"] == weather[f"{side}_weather_date"]), "left")

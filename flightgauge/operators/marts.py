@@ -37,6 +37,11 @@ def delay_kpis(df: DataFrame, *group: str) -> DataFrame:
         F.count(delayed_flag("departure_delay")).alias("departure_delayed_flights"),
         F.count(F.lit(1)).alias("rows"),
     )
+    return delay_shares(counts, *group)
+
+
+def delay_shares(counts: DataFrame, *group: str) -> DataFrame:
+    """The KPIs of counted flights: ``rows``, ``arrival_delayed_flights`` and ``departure_delayed_flights``."""
     return counts.select(
         *group,
         "arrival_delayed_flights",

@@ -1,8 +1,5 @@
-"""Merges into stored tables: raw tables, the current flight state, and models by date.
+"""Merges into stored tables: the current flight state, flight history, and models by date.
 
-* Raw-table merges replace whole polls (flights) or readings (weather) that
-  arrive again, so reruns never duplicate. The merged table is written to a
-  new folder and swapped in through the catalog in one step.
 * The current flight state keeps, per flight, the rows of its latest poll.
   It is stored partitioned by flight date, and a batch rewrites only the
   dates it touches (dynamic partition overwrite), so the cost of a merge
@@ -24,64 +21,10 @@ from pyspark.sql import functions as F
 from flightgauge import schemas, session
 from flightgauge.functions import utc_date
 from flightgauge.operators import enrich, history, observations, staging
-from flightgauge.plans.ingestion import Landing, land_flights, land_weather
-from flightgauge.plans.models import build_all
-from flightgauge.sources import Tables, store_table
-from flightgauge.sources.catalog import read_stored
+from flightgauge.sources import Tables
 from flightgauge.sources.tables import path_exists
 
 
-def merge_polls(current: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Current raw flights minus every poll present in ``new_rows``, plus ``new_rows``.
-
-    A poll is identified by its ingestion time; the anti join runs against the
-    distinct new poll times, a set bounded by the number of polls.
-    """
-    polls = new_rows.select("ingestion_timestamp").distinct()
-    kept = (current.join(polls, "ingestion_timestamp", "left_anti")
-            .select(*schemas.FLIGHTS_RAW_COLUMNS))
-    return kept.unionByName(new_rows.select(*schemas.FLIGHTS_RAW_COLUMNS))
-
-
-def merge_readings(current: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Current readings minus those whose (airport, timestamp) reappears, plus ``new_rows``."""
-    ids = new_rows.select("airport_iata", "timestamp").distinct()
-    kept = (current.join(ids, ["airport_iata", "timestamp"], "left_anti")
-            .select(*schemas.WEATHER_RAW_COLUMNS))
-    return kept.unionByName(new_rows.select(*schemas.WEATHER_RAW_COLUMNS))
-
-
-def upsert_raw_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landed flight responses and merge them into ``flights_raw``."""
-    t = Tables(spark, folder)
-    root = session.work_area(spark, "raw")
-    landed = land_flights(t.flight_responses, t.tracked_airports, Landing(f"{root}/landing"))
-    merged = merge_polls(t.flights_raw, landed)
-    return store_table(merged, "flights_raw", root)
-
-
-def upsert_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landed weather responses and merge the readings into ``weather_raw``."""
-    t = Tables(spark, folder)
-    root = session.work_area(spark, "raw")
-    readings, _ = land_weather(t.weather_responses, Landing(f"{root}/landing"))
-    merged = merge_readings(t.weather_raw, readings)
-    return store_table(merged, "weather_raw", root)
-
-
-def landing_to_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """The scheduled chain: land responses, merge them into the stored raw tables, rebuild all models.
-
-    The models are built from the stored tables, read by name, so new polls reach
-    the marts. Returns the enriched flight table.
-    """
-    upsert_raw_weather(spark, folder)
-    upsert_raw_flights(spark, folder)
-    built = build_all(read_stored(spark, "flights_raw"), read_stored(spark, "weather_raw"),
-                      session.work_area(spark, "models"))
-    return built["flights_inter"]
-
-
 class PartitionedTable:
     """A parquet table partitioned by one date column, rewritten one date at a time.
 
@@ -186,24 +129,6 @@ def upsert_flight_status(spark: SparkSession, folder: str, state_folder: str | N
     return state.read().select(*schemas.FLIGHTS_RAW_COLUMNS)
 
 
-# Refresh of the stored models by date.
-DAILY_SCHEMA = "airport_iata string, weather_date date, precipitation double, wind_speed double, temperature double"
-
-
-def _inter_schema(spark: SparkSession) -> str:
-    return ", ".join(f"{c} {t}" for c, t in [
-        ("flight_number", "string"), ("flight_status", "string"), ("flight_date", "date"),
-        ("airline_icao", "string"), ("airline_name", "string"),
-        ("departure_scheduled", "timestamp"), ("departure_actual", "timestamp"),
-        ("departure_delay", "double"), ("departure_iata", "string"), ("departure_airport", "string"),
-        ("arrival_scheduled", "timestamp"), ("arrival_actual", "timestamp"), ("arrival_delay", "double"),
-        ("arrival_iata", "string"), ("arrival_airport", "string"),
-        ("departure_precipitation", "double"), ("departure_airport_iata", "string"),
-        ("departure_wind_speed", "double"), ("departure_temperature", "double"),
-        ("arrival_precipitation", "double"), ("arrival_airport_iata", "string"),
-        ("arrival_wind_speed", "double"), ("arrival_temperature", "double")])
-
-
 def day_spans(dates: list) -> list[tuple]:
     """Sorted non-null dates merged into contiguous (first, last) spans."""
     spans: list[list] = []
@@ -234,8 +159,8 @@ class ModelStore:
     """Daily weather (by weather date) and the enriched table (by flight date), stored."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.daily = PartitionedTable(spark, f"{root}/stg_weather_daily", DAILY_SCHEMA, "weather_date")
-        self.inter = PartitionedTable(spark, f"{root}/flights_inter", _inter_schema(spark), "flight_date")
+        self.daily = PartitionedTable(spark, f"{root}/stg_weather_daily", schemas.DAILY_WEATHER, "weather_date")
+        self.inter = PartitionedTable(spark, f"{root}/flights_inter", schemas.FLIGHTS_INTER, "flight_date")
 
     def build(self, flights_raw: DataFrame, weather_raw: DataFrame) -> None:
         """Full build: daily weather first, then the enriched table from it."""
@@ -290,29 +215,3 @@ def refresh_models_by_date(spark: SparkSession, folder: str, cutoff=None) -> Dat
                   flights_raw.where(F.col("ingestion_timestamp") >= cut),
                   weather_raw.where(F.col("timestamp") >= cut))
     return store.inter.read().select(*enrich.FLIGHTS_INTER_COLUMNS)
-
-
-# Reference SQL (DuckDB): what each merged table must hold.
-def _raw_flights_sql() -> str:
-    from flightgauge.operators.ingest import INGEST_FLIGHTS_SQL
-    cols = ", ".join(schemas.FLIGHTS_RAW_COLUMNS)
-    return (f"WITH n AS ({INGEST_FLIGHTS_SQL})\n"
-            f"SELECT {cols} FROM flights_raw WHERE ingestion_timestamp NOT IN "
-            f"(SELECT ingestion_timestamp FROM n)\nUNION ALL SELECT {cols} FROM n")
-
-
-def _raw_weather_sql() -> str:
-    from flightgauge.operators.ingest import INGEST_WEATHER_SQL
-    cols = ", ".join(f'"{c}"' for c in schemas.WEATHER_RAW_COLUMNS)
-    return (f"WITH n AS ({INGEST_WEATHER_SQL})\n"
-            f"SELECT {cols} FROM weather_raw w WHERE NOT EXISTS (SELECT 1 FROM n "
-            f"WHERE n.airport_iata = w.airport_iata AND n.\"timestamp\" = w.\"timestamp\")\n"
-            f"UNION ALL SELECT {cols} FROM n")
-
-
-UPSERT_RAW_FLIGHTS_SQL = _raw_flights_sql()
-UPSERT_RAW_WEATHER_SQL = _raw_weather_sql()
-LANDING_TO_MARTS_SQL = f"""
-WITH merged_flights AS ({UPSERT_RAW_FLIGHTS_SQL}), merged_weather AS ({UPSERT_RAW_WEATHER_SQL})
-SELECT * FROM ({enrich.FLIGHTS_INTER_SQL.replace("flights_raw", "merged_flights").replace("weather_raw", "merged_weather")})
-"""

@@ -62,5 +62,16 @@ WEATHER_REJECTS = (
     "status int, reason string"
 )
 
+# Stored models: daily weather, and flights with the weather at both ends.
+DAILY_WEATHER = "airport_iata string, weather_date date, precipitation double, wind_speed double, temperature double"
+FLIGHTS_INTER = (
+    "flight_number string, flight_status string, flight_date date, airline_icao string, airline_name string, "
+    "departure_scheduled timestamp, departure_actual timestamp, departure_delay double, departure_iata string, "
+    "departure_airport string, arrival_scheduled timestamp, arrival_actual timestamp, arrival_delay double, "
+    "arrival_iata string, arrival_airport string, departure_precipitation double, departure_airport_iata string, "
+    "departure_wind_speed double, departure_temperature double, arrival_precipitation double, "
+    "arrival_airport_iata string, arrival_wind_speed double, arrival_temperature double"
+)
+
 # The flight key: one flight seen across polls.
 FLIGHT_KEY = ["airline_icao", "flight_number", "flight_date", "departure_iata"]

@@ -8,7 +8,7 @@ import pytest
 
 from frames import assert_same_rows
 from flightgauge import schemas
-from flightgauge.operators import observations
+from flightgauge.operators import merges, observations
 from flightgauge.plans import upserts
 
 
@@ -58,8 +58,8 @@ def test_flight_state_continues_in_a_later_run(spark, scratch):
 def test_raw_flight_merge_idempotent(spark):
     current = raw(spark, BATCHES[0] + BATCHES[1] + BATCHES[1][:1])
     new = raw(spark, [(K1, "landed", 2), (K2, "landed", 4)])
-    once = upserts.merge_polls(current, new)
-    twice = upserts.merge_polls(once, new)
+    once = merges.merge_polls(current, new)
+    twice = merges.merge_polls(once, new)
     assert_same_rows(table(once), table(twice))
     polls = sorted(r.ingestion_timestamp.hour for r in once.collect())
     assert polls == [1, 1, 1, 2, 4]
@@ -71,8 +71,8 @@ def test_raw_weather_merge_keeps_repeats(spark):
         [(t, "CAI", 1.0, 2.0, 0.0, 0), (t, "CAI", 1.0, 2.0, 0.0, 0), (t, "DXB", 5.0, 1.0, 0.5, 1)],
         schemas.WEATHER_RAW)
     new = spark.createDataFrame([(t, "DXB", 6.0, 1.5, 0.25, 2)], schemas.WEATHER_RAW)
-    once = upserts.merge_readings(current, new)
-    twice = upserts.merge_readings(once, new)
+    once = merges.merge_readings(current, new)
+    twice = merges.merge_readings(once, new)
     got = [tuple(r) for r in once.collect()]
     assert_same_rows(got, [(t, "CAI", 1.0, 2.0, 0.0, 0), (t, "CAI", 1.0, 2.0, 0.0, 0), (t, "DXB", 6.0, 1.5, 0.25, 2)])
     assert_same_rows([tuple(r) for r in twice.collect()], got)
