@@ -50,10 +50,14 @@ def stg_weather(weather_raw: DataFrame) -> DataFrame:
     return weather_raw.select(*STG_WEATHER_COLUMNS)
 
 
-def _exact_mean(measure: str) -> Column:
-    """Mean of a measure to 12 decimals, summed exactly, so row order can't change its last bits."""
-    return (F.sum(F.col(measure).cast("decimal(26,12)")).cast("double") / F.nullif(F.count(measure), F.lit(0))
-            ).alias(measure)
+def exact_mean(measure: str) -> Column:
+    """Mean of a measure, summed exactly and rounded to 12 decimals.
+
+    So neither row order nor the number of readings can tell equal means apart
+    in their last bits, and weather with the same mean forms one group.
+    """
+    total = F.sum(F.col(measure).cast("decimal(30,18)")).cast("double")
+    return F.round(total / F.nullif(F.count(measure), F.lit(0)), 12).alias(measure)
 
 
 def stg_weather_daily(weather: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def stg_weather_daily(weather: DataFrame) -> DataFrame:
     """
     return (weather
             .groupBy("airport_iata", utc_date("timestamp").alias("weather_date"))
-            .agg(*[_exact_mean(c) for c in ("precipitation", "wind_speed", "temperature")])
+            .agg(*[exact_mean(c) for c in ("precipitation", "wind_speed", "temperature")])
             .select(*DAILY_WEATHER_COLUMNS))
 
 
@@ -90,9 +94,9 @@ FROM weather_raw
 STG_WEATHER_DAILY_SQL = """
 SELECT airport_iata,
        CAST(timezone('UTC', "timestamp") AS DATE) AS weather_date,
-       CAST(SUM(CAST(precipitation AS DECIMAL(26, 12))) AS DOUBLE) / NULLIF(COUNT(precipitation), 0) AS precipitation,
-       CAST(SUM(CAST(wind_speed AS DECIMAL(26, 12))) AS DOUBLE) / NULLIF(COUNT(wind_speed), 0) AS wind_speed,
-       CAST(SUM(CAST(temperature AS DECIMAL(26, 12))) AS DOUBLE) / NULLIF(COUNT(temperature), 0) AS temperature
+       round(CAST(SUM(CAST(precipitation AS DECIMAL(30, 18))) AS DOUBLE) / NULLIF(COUNT(precipitation), 0), 12) AS precipitation,
+       round(CAST(SUM(CAST(wind_speed AS DECIMAL(30, 18))) AS DOUBLE) / NULLIF(COUNT(wind_speed), 0), 12) AS wind_speed,
+       round(CAST(SUM(CAST(temperature AS DECIMAL(30, 18))) AS DOUBLE) / NULLIF(COUNT(temperature), 0), 12) AS temperature
 FROM weather_raw
 GROUP BY 1, 2
 """

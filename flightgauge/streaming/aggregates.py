@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightgauge import schemas, session
 from flightgauge.functions import delayed_flag, percentage, strict_double, utc_date
+from flightgauge.operators.staging import exact_mean
 from flightgauge.streaming.sources import (
     changelog_sink,
     latest_state,
@@ -36,7 +37,7 @@ def weather_daily_updates(readings: DataFrame, watermark: str | None = None) ->
     if watermark:
         readings = readings.withWatermark("timestamp", watermark)
     return (readings.groupBy("airport_iata", utc_date("timestamp").alias("weather_date"))
-            .agg(*[F.avg(c).alias(c) for c in DAILY_VALUES]))
+            .agg(*map(exact_mean, DAILY_VALUES)))
 
 
 def delay_kpi_updates(flights: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Results that must not depend on sizes, units, row order or partitioning."""
 
+import datetime as dt
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from flightgauge import schemas
 from flightgauge.operators import airports, delays, modeling, network, staging
 from flightgauge.sources.catalog import store_table
 
@@ -59,3 +63,11 @@ def test_a_table_is_replaced_beside_a_view_of_its_name(spark, scratch):
         store_table(spark.range(n), "twice_built", scratch)
     spark.catalog.dropTempView("twice_built")
     assert spark.table("twice_built").count() == 2
+
+
+def test_equal_daily_means_form_one_group(spark):
+    from flightgauge.operators.staging import stg_weather_daily
+    readings = {1: [20.4] * 3, 2: [20.3, 20.4, 20.5, 20.4], 3: [20.4], 4: [1 / 1680, 3 / 1680], 5: [2 / 1680] * 3}
+    rows = [(dt.datetime(2025, 3, day), "CAI", v, v, v, 1) for day, values in readings.items() for v in values]
+    found = stg_weather_daily(spark.createDataFrame(rows, schemas.WEATHER_RAW)).select("temperature").distinct().collect()
+    assert sorted(r[0] for r in found) == [pytest.approx(2 / 1680, rel=1e-8), 20.4]
