@@ -1,37 +1,64 @@
 """Incremental ingestion of landed responses with restartable streams.
 
-Flight responses and weather responses are read as file streams. The same
-transforms as the batch ingestion apply per micro-batch (they are stateless),
-and rows land through Spark's file sink, whose commit log makes each landed
-file visible exactly once even when a micro-batch is replayed after a
-restart. A response that is landed again, in whatever file, is skipped: each
-stream remembers the names of the responses it has seen (one short key each).
-Readers of a sink folder see only committed files. Weather rejects
-are quarantined by a second sink over the same classified stream. The sinks
-are separate from the batch landing folders.
+Flight responses and weather responses are read as file streams, and each
+micro-batch goes through the same transforms as the batch ingestion. A response
+that is landed again, in whatever file, is skipped: the names of all responses seen
+are kept in a stored ledger, divided by the day of the call, of which a micro-batch
+reads only its own days. So the streams themselves keep no state that could grow.
+
+A micro-batch writes its rows, and then its part of the ledger, to folders named
+after its epoch. Readers take the rows of epochs in the ledger, so they see a
+micro-batch as a whole or not at all, and one that is replayed after a failure replaces
+what it left. The sinks are separate from the batch landing folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightgauge import schemas, session
 from flightgauge.functions import ISO_MICROS
 from flightgauge.operators import ingest
 from flightgauge.sources import read_table
+from flightgauge.sources.tables import path_exists
 from flightgauge.streaming.sources import parquet_stream, run_to_end, table_files
 
 _JSON = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS}
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str]):
-    return (df.writeStream.format("json").options(**_JSON)
-            .partitionBy(*partition_by)
-            .option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
+def _day() -> Column:
+    """The day of a call, as the ledger names it."""
+    return F.to_date("fetched_at").cast("string").alias("day")
+
+
+def unseen(responses: DataFrame, ledger: str, epoch: int) -> DataFrame:
+    """The responses, one of each name, that no epoch before ``epoch`` has in the ``ledger``."""
+    spark = responses.sparkSession
+    once = responses.dropDuplicates(["object_name"])
+    if not path_exists(spark, ledger):
+        return once
+    days = [r[0] for r in responses.select(_day()).distinct().collect()]
+    seen = spark.read.schema("object_name string, epoch bigint, day string").parquet(ledger)
+    return once.join(seen.where(F.col("day").isin(days) & (F.col("epoch") < epoch)), "object_name", "left_anti")
+
+
+def _land(responses: DataFrame, source: str, work: str, transform: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Run the stream of ``responses`` to its end, landing the frames that ``transform`` names for each micro-batch."""
+    ledger = f"{work}/ledger/{source}"
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        new = unseen(batch, ledger, epoch).persist()
+        for name, rows in transform(new).items():
+            rows.write.mode("overwrite").options(**_JSON).partitionBy("batch_id").json(f"{work}/{name}/epoch={epoch}")
+        (new.select("object_name", _day()).repartition("day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{ledger}/epoch={epoch}"))
+        new.unpersist()
+
+    run_to_end(responses.writeStream.foreachBatch(write).trigger(availableNow=True)
+               .option("checkpointLocation", f"{work}/checkpoints/{source}").start())
 
 
 def run_ingest_stream(spark: SparkSession, flight_source: str, weather_source: str,
@@ -39,25 +66,26 @@ def run_ingest_stream(spark: SparkSession, flight_source: str, weather_source: s
     """Land flight rows, weather readings and weather rejects from new response files."""
     flights = parquet_stream(spark, flight_source, schemas.FLIGHT_RESPONSES, max_files_per_trigger)
     weather = parquet_stream(spark, weather_source, schemas.WEATHER_RESPONSES, max_files_per_trigger)
-    flights = flights.dropDuplicates(["object_name"])
-    classified = ingest.classify_weather(weather).dropDuplicates(["object_name"])
-    queries = [
-        _sink(ingest.ingest_flights(flights, tracked), f"{work}/flights", f"{work}/checkpoints/flights",
-              ["batch_id"]),
-        _sink(ingest.weather_readings(classified), f"{work}/weather", f"{work}/checkpoints/weather",
-              ["batch_id"]),
-        _sink(ingest.weather_rejects(classified), f"{work}/weather_rejects",
-              f"{work}/checkpoints/weather_rejects", ["batch_id"]),
-    ]
-    for q in queries:
-        run_to_end(q)
+
+    def weather_parts(responses: DataFrame) -> dict[str, DataFrame]:
+        readings, rejects = ingest.ingest_weather(responses)
+        return {"weather": readings, "weather_rejects": rejects}
+
+    _land(weather, "weather", work, weather_parts)
+    _land(flights, "flight", work, lambda responses: {"flights": ingest.ingest_flights(responses, tracked)})
+
+
+def read_streamed(spark: SparkSession, work: str, name: str, source: str, schema: str) -> DataFrame:
+    """The rows landed under ``name`` by all micro-batches of a ``source`` that have ended."""
+    ended = spark.read.schema("epoch bigint").parquet(f"{work}/ledger/{source}").distinct()
+    rows = spark.read.options(timestampFormat=ISO_MICROS).schema(f"{schema}, epoch bigint").json(f"{work}/{name}")
+    return rows.join(ended, "epoch", "left_semi").drop("epoch")
 
 
 def landed_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Rows landed per source and batch, read through the sinks' commit logs."""
-    reader = spark.read.options(timestampFormat=ISO_MICROS)
-    flights = reader.schema(schemas.LANDED_FLIGHTS).json(f"{work}/flights")
-    weather = reader.schema(schemas.LANDED_WEATHER).json(f"{work}/weather")
+    """Rows landed per source and batch."""
+    flights = read_streamed(spark, work, "flights", "flight", schemas.LANDED_FLIGHTS)
+    weather = read_streamed(spark, work, "weather", "weather", schemas.LANDED_WEATHER)
     return (flights.select(F.lit("flight").alias("source"), "batch_id")
             .unionByName(weather.select(F.lit("weather").alias("source"), "batch_id"))
             .groupBy("source", "batch_id").agg(F.count(F.lit(1)).alias("rows")))

@@ -1,5 +1,6 @@
 """Streams stopped and resumed from their checkpoints equal the batch results."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -88,6 +89,17 @@ def test_ingest_stream_resumes(spark, data_root, scratch):
     assert_same_rows(got, want)
 
 
+def test_a_replayed_micro_batch_lands_its_responses_again(spark, scratch):
+    # Made-up responses: two calls, the first of them landed twice.
+    at = dt.datetime(2025, 3, 1)
+    batch = spark.createDataFrame([("a", at), ("a", at), ("b", at)], "object_name string, fetched_at timestamp")
+    ledger = f"{scratch}/ledger"
+    assert sorted(r.object_name for r in stream_ingest.unseen(batch, ledger, 0).collect()) == ["a", "b"]
+    spark.createDataFrame([("a",)], "object_name string").write.parquet(f"{ledger}/epoch=0/day=2025-03-01")
+    assert [r.object_name for r in stream_ingest.unseen(batch, ledger, 1).collect()] == ["b"]
+    assert stream_ingest.unseen(batch, ledger, 0).count() == 2
+
+
 def test_compacted_change_log_reads_the_same(spark, data_root, scratch):
     from flightgauge.streaming.sources import compact_changelog
     src = os.path.join(scratch, "weather_raw")
