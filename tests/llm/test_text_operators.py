@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -238,3 +239,39 @@ def test_every_occurrence_of_a_passage_counts(spark):
     texts = [f"{shared} {prose(80)} {shared} {prose(70)} {shared}", f"{prose(90)} {shared} {prose(40)}"]
     found = {r["doc_id"]: r["n_repeated"] for r in passages.repeated_passages(make(spark, texts)).collect()}
     assert found == {0: 180, 1: 60}
+
+
+def test_line_ends_do_not_matter_for_boilerplate(spark):
+    lines = ["Accept all cookies", "", "  ", "own {}", "", "All rights reserved"]
+    text = lambda i, end: end.join(lines).format(i)
+    texts = [text(i, "\r\n" if i % 2 else "\n") for i in range(24)] + ["Accept all cookies\t\n\nmore"]
+    docs = make(spark, texts).withColumn("source", F.concat(F.lit("s"), "doc_id")).withColumn("doc", F.lit("clash"))
+    found = {r["doc_id"]: r for r in line_dedup.remove_spread_lines(docs).collect()}
+    sites = Counter(line.strip() for t in texts for line in set(map(str.strip, t.split("\n"))))
+    for i, t in enumerate(texts):
+        kept = [line for line in t.split("\n") if i == 0 or not line.strip() or sites[line.strip()] < 10]
+        assert found[i]["text"] == "\n".join(kept) and found[i]["doc"] == "clash"
+    assert found[1]["text"] == "\r\n  \r\nown 1\r\n\r" and found[24]["text"] == "\nmore"
+
+
+BODY = ("Long text here. " * 9).strip()
+
+
+@pytest.mark.parametrize("page, text", [
+    # End tags that HTML lets one leave out, on elements that are left out.
+    (f"<p class=notice>Note<p>{BODY}", BODY),
+    (f"<ul><li class=ad>Ad<li>{BODY}</ul>", BODY),
+    (f"<section><div class=notice>Note</section><p>{BODY}</p>", BODY),
+    (f"<p>A <span class=ad>x <span>y</span> z</span> b {BODY}</p>", f"A b {BODY}"),
+    # Short lines of the main text beside removed elements.
+    (f"<h2 class=section-header>Head</h2><p>{BODY}</p>", f"Head {BODY}"),
+    (f"<nav>Menu</nav><h1>Head</h1><div class=share>Share</div><p>{BODY}</p><div class=ad>Ad</div><p>Tail.</p><footer>End</footer>",
+     f"Head {BODY} Tail."),
+    (f"<main><h1>Title</h1><article><p>{BODY}</p></article><p>after</main>", f"Title {BODY} after"),
+    # Reader comments, however their element is called.
+    (f"<article><p>{BODY}</p><div class=comment-content>Bad</div><p>Tail</article><div class=post-comments>Worse</div>",
+     f"{BODY} Tail"),
+    ("<div>" * 20000 + "deep" + "</b>" * 20000, "deep"),
+])
+def test_main_text_of_pages(page, text):
+    assert html_text.main_text(page) == text
