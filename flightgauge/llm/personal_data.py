@@ -33,6 +33,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: What every match of a kind holds, which is quick to look for.
+_HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Words have three letters or more; a letter is any character but ASCII's others.
 _LETTER = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
@@ -68,6 +70,9 @@ def is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+_NOTHING = "cast(array() as array<struct<start: int, end: int, match: string, before: string, after: string>>)"
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """All matches of a pattern: array of {start, end, match, before, after}, the last two being the text around it."""
     pieces = F.split(text, pattern, -1)
@@ -76,7 +81,6 @@ def matches(text: Column, pattern: Column) -> Column:
     after = F.slice(F.transform(pieces, lambda p: F.left(p, F.lit(NEAR))), F.lit(2), F.greatest(F.size(pieces) - 1, F.lit(0)))
     # There is one piece more than there are matches.
     found = F.zip_with(F.filter(found, lambda m: m["match"].isNotNull()), after, lambda m, a: F.struct(m.alias("m"), a.alias("after")))
-    nothing = F.expr("cast(array() as array<struct<start: int, end: int, match: string, before: string, after: string>>)")
 
     def add(done, one):
         start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + one["m"]["gap"]
@@ -84,12 +88,13 @@ def matches(text: Column, pattern: Column) -> Column:
             start.alias("start"), (start + F.length(one["m"]["match"])).alias("end"), one["m"]["match"].alias("match"),
             one["m"]["before"].alias("before"), one["after"].alias("after"))))
 
-    return F.aggregate(found, nothing, add)
+    return F.aggregate(found, F.expr(_NOTHING), add)
 
 
 def entities(text: Column, kind: str) -> Column:
     """The valid entities of a kind in a text, as ``matches`` gives them."""
-    return F.filter(matches(text, F.lit(PATTERNS[kind])), lambda m: is_valid(kind, m["match"]))
+    found = F.filter(matches(text, F.lit(PATTERNS[kind])), lambda m: is_valid(kind, m["match"]))
+    return F.when(text.rlike(_HINTS[kind]), found).otherwise(F.expr(_NOTHING))
 
 
 def _body(text: str) -> Column:
