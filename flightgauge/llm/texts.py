@@ -63,8 +63,9 @@ def bounded_sample(df: DataFrame, key: str, rows: int, total: int | None = None)
     total = df.count() if total is None else total
     if total <= rows:
         return df
-    share = int(rows / total * 1_000_000)
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < share)
+    # At least about a thousand of these parts are taken, so the share of a huge table does not round to nothing.
+    parts = 1_000_000 * max(1, total // (1000 * rows))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(parts)) < rows * parts // total)
 
 
 _BASE = 0x9E3779B97F4A7C15 | 3

@@ -17,6 +17,7 @@ from flightgauge.llm import (
     token_counts, topk,
 )
 from flightgauge.llm.pretokens import PATTERN
+from flightgauge.llm.texts import bounded_sample
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int, score string, n_words string"
 RANDOM = np.random.default_rng(5)
@@ -275,3 +276,12 @@ BODY = ("Long text here. " * 9).strip()
 ])
 def test_main_text_of_pages(page, text):
     assert html_text.main_text(page) == text
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    df = spark.range(200_000).withColumnRenamed("id", "key")
+    assert df.count() == bounded_sample(df, "key", 200_000).count()
+    assert bounded_sample(df, "key", 20_000).count() == pytest.approx(20_000, rel=0.05)
+    # A tenth of a table of 1,000,000,000 rows, of which 100 are wanted.
+    part = spark.range(100_000_000).withColumnRenamed("id", "key")
+    assert 1 <= bounded_sample(part, "key", 100, total=10**9).count() <= 30
