@@ -30,11 +30,6 @@ def _full_name(spark: SparkSession, name: str) -> str:
     return f"`{spark.catalog.currentCatalog()}`.`{spark.catalog.currentDatabase()}`.`{name}`"
 
 
-def read_stored(spark: SparkSession, name: str) -> DataFrame:
-    """The current version of a table that ``store_table`` wrote."""
-    return spark.table(_full_name(spark, name))
-
-
 def store_table(df: DataFrame, name: str, root: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` under ``root`` and swap it in.
 
