@@ -3,6 +3,7 @@
 from flightgauge.functions.columns import (
     array_mean,
     batch_name,
+    days_touched,
     delayed_flag,
     hour_of_day,
     iso_timestamp,
@@ -18,6 +19,7 @@ from flightgauge.functions.columns import (
 __all__ = [
     "array_mean",
     "batch_name",
+    "days_touched",
     "delayed_flag",
     "hour_of_day",
     "iso_timestamp",

@@ -55,6 +55,16 @@ def hour_of_day(c: Column | str) -> Column:
     return F.hour(_col(c)).cast("long")
 
 
+def days_touched(micros: Column | str, before: int = 0, after: int = 0) -> Column:
+    """Numbers of the UTC days touched by the span around a time, all in microseconds; the span is under a day.
+
+    Rows copied to these days can be searched for neighbours in time day by day, so
+    no single task holds an airport's whole history.
+    """
+    day = 86_400_000_000
+    return F.array_distinct(F.array(F.floor((_col(micros) - before) / day), F.floor((_col(micros) + after) / day)))
+
+
 def zero_if_null(c: Column | str) -> Column:
     """Missing delays count as zero minutes in the averaging marts."""
     return F.coalesce(_col(c).cast("double"), F.lit(0.0))

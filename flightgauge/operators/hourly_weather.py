@@ -51,16 +51,21 @@ def flights_hourly_weather(stg_flights: DataFrame, forecasts: DataFrame, forecas
     return out.select(*columns, *[f"{end}_{m}" for end in ("departure", "arrival") for m in _MEASURES])
 
 
-# Reference SQL (DuckDB).
-FLIGHTS_HOURLY_WEATHER_SQL = f"""
-WITH ok AS (SELECT DISTINCT object_name, batch_id FROM ({INGEST_WEATHER_SQL})),
-r AS (SELECT airport_iata, fetched_at, object_name, body, unnest(range(json_array_length(body, '$.hourly.time')::BIGINT)) AS i
-      FROM weather_responses SEMI JOIN ok USING (object_name, batch_id)),
-h AS (SELECT airport_iata, fetched_at, object_name, i,
+# Reference SQL (DuckDB). The forecasts by hour of all accepted responses:
+FORECAST_HOURS_SQL = f"""
+ok AS (SELECT DISTINCT object_name, batch_id FROM ({INGEST_WEATHER_SQL})),
+n AS (SELECT *, row_number() OVER () AS response FROM weather_responses SEMI JOIN ok USING (object_name, batch_id)),
+r AS (SELECT response, airport_iata, fetched_at, object_name, body,
+             unnest(range(json_array_length(body, '$.hourly.time')::BIGINT)) AS i FROM n),
+h AS (SELECT response, airport_iata, fetched_at, object_name, i,
              CAST((body ->> ('$.hourly.time[' || i || ']')) || ':00+00' AS TIMESTAMPTZ) AS hour,
              CAST(body ->> ('$.hourly.temperature_2m[' || i || ']') AS DOUBLE) AS temperature,
              CAST(body ->> ('$.hourly.precipitation[' || i || ']') AS DOUBLE) AS precipitation,
-             CAST(body ->> ('$.hourly.weathercode[' || i || ']') AS BIGINT) AS weathercode FROM r),
+             CAST(body ->> ('$.hourly.weathercode[' || i || ']') AS BIGINT) AS weathercode FROM r)
+"""
+
+FLIGHTS_HOURLY_WEATHER_SQL = f"""
+WITH {FORECAST_HOURS_SQL},
 w AS (SELECT * FROM h QUALIFY row_number() OVER (
         PARTITION BY airport_iata, hour ORDER BY fetched_at DESC, object_name DESC, i) = 1)
 SELECT {", ".join("f." + c for c in _FLIGHT)}, f.departure_iata, f.departure_scheduled, f.departure_delay,

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightgauge import session
-from flightgauge.operators import enrich, marts, staging
+from flightgauge.operators import conform, enrich, marts, staging
 from flightgauge.sources import Tables, publish_view, store_table
 
 
@@ -67,6 +67,15 @@ def flights_inter(spark: SparkSession, folder: str) -> DataFrame:
     return store_table(inter, "flights_inter", root)
 
 
+def conform_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw flights with one spelling per airport, airline and number, stored as a table to build the models from."""
+    session.checkpoint_root(spark)
+    flights = conform.conform_codes(Tables(spark, folder).flights_raw)
+    names = conform.code_names(flights).checkpoint()
+    return store_table(conform.conform_names(flights, names, names.count()), "flights_conformed",
+                       session.work_area(spark, "models"))
+
+
 def mart_delay_percentage(spark: SparkSession, folder: str) -> DataFrame:
     """Headline KPIs: late rows at each end and their share of all flight rows."""
     return marts.mart_delay_percentage(inter_lazy(Tables(spark, folder)))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightgauge import session
 from flightgauge.operators import (
-    dashboard, delays, hourly_weather, knock_on, marts, observations, quality, staging, weather,
+    conditions, conform, dashboard, delays, forecasts, hourly_weather, knock_on, marts, movements, observations, quality,
+    staging, weather,
 )
 from flightgauge.plans.models import daily_weather, days_lazy, inter_counted, inter_lazy, mart_arrival_weather_impact
 from flightgauge.sources import Tables
@@ -212,3 +213,28 @@ def flights_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     forecasts = hourly_weather.hourly_forecasts(t.weather_responses).checkpoint()
     return hourly_weather.flights_hourly_weather(staging.stg_flights(t.flights_raw), forecasts, forecasts.count())
+
+
+def delay_by_weather_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays by the last weather code read before each flight, such as fog or thunderstorms."""
+    t = Tables(spark, folder)
+    latest = staging.stg_flights(observations.latest_flight_observation(t.flights_raw))
+    return conditions.delay_by_weather_condition(latest, t.weather_raw)
+
+
+def aircraft_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft once, however many flight numbers and polls list it."""
+    return movements.aircraft_movements(conform.conform_codes(Tables(spark, folder).flights_raw))
+
+
+def congestion_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure delay by the number of aircraft scheduled at the airport around the same time."""
+    return movements.congestion_delay(aircraft_movements(spark, folder))
+
+
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far landed temperature forecasts were off, by airport and days ahead."""
+    session.checkpoint_root(spark)
+    t = Tables(spark, folder)
+    observed = forecasts.observed_hours(t.weather_raw).checkpoint()
+    return forecasts.forecast_accuracy(forecasts.temperature_forecasts(t.weather_responses), observed, observed.count())
