@@ -1,9 +1,9 @@
 """Document quality by attention over passages, learned from document labels.
 
 A text is cut into passages of ``PASSAGE_WORDS`` words. Each passage is encoded
-by its mix of characters and words: shares of each punctuation mark, letter
-case, digits and white space, word length, and how much words repeat. A small
-network turns these into a passage representation and a gated attention weight;
+by its mix of characters (shares of each punctuation mark, letter case, digits and
+white space), by word length and how much words repeat, and by the words
+themselves, counted in ``BUCKETS`` by their hashes. A small network turns these into a passage representation and a gated attention weight;
 the weights of a document's passages sum to one, and the weighted representation
 gives the score. Only documents are labelled; which passages matter is learned.
 
@@ -35,7 +35,9 @@ for _kind, _members in enumerate(_KINDS, 1):
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 _CLASS[_MARKS] = np.arange(len(_MARKS)) + len(_KINDS) + 1
 CLASSES = len(_KINDS) + len(_MARKS) + 1
-FEATURES = CLASSES + 4
+#: Groups that words fall into by their hashes.
+BUCKETS = 128
+FEATURES = CLASSES + 4 + BUCKETS
 
 
 def encode_passages(text: bytes) -> np.ndarray:
@@ -60,8 +62,10 @@ def encode_passages(text: bytes) -> np.ndarray:
     ordered = np.sort(words, axis=1)
     distinct = (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1) + (count == PASSAGE_WORDS)
     length = np.add.reduceat(ends - starts, np.arange(0, len(starts), PASSAGE_WORDS)) / count
-    return np.column_stack([np.sqrt(shares), repeats, distinct / count, np.log1p(length), count / PASSAGE_WORDS]
-                           ).astype(np.float32)
+    buckets = (np.arange(number)[:, None] * BUCKETS + (words % np.uint64(BUCKETS)).astype(np.int64))[real]
+    vocabulary = np.bincount(buckets, minlength=number * BUCKETS).reshape(number, BUCKETS) / count[:, None]
+    return np.column_stack([np.sqrt(shares), repeats, distinct / count, np.log1p(length), count / PASSAGE_WORDS,
+                            np.sqrt(vocabulary)]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -74,11 +78,14 @@ class AttentionModel:
     def __init__(self, mean: np.ndarray, scale: np.ndarray, weights: dict[str, np.ndarray]):
         self.mean, self.scale, self.weights = mean, scale, weights
 
-    def forward(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, dict]:
-        """Scores of documents whose passages start at the rows ``first``, and the steps on the way."""
+    def scaled(self, rows: np.ndarray) -> np.ndarray:
+        """Encoded passages as the network takes them."""
+        return (rows - self.mean) / self.scale
+
+    def forward(self, x: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, dict]:
+        """Scores of documents whose scaled passages start at the rows ``first``, and the steps on the way."""
         w = self.weights
-        x = (rows - self.mean) / self.scale
-        owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(rows))))
+        owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(x))))
         hidden = np.tanh(x @ w["encode"] + w["encode_bias"])
         content, gate = np.tanh(hidden @ w["content"]), _sigmoid(hidden @ w["gate"])
         raw = (content * gate) @ w["attend"]
@@ -86,14 +93,14 @@ class AttentionModel:
         attention = raw / np.add.reduceat(raw, first)[owner]
         pooled = np.add.reduceat(attention[:, None] * hidden, first)
         score = _sigmoid(pooled @ w["score"] + w["score_bias"][0])
-        return score, {"x": x, "owner": owner, "hidden": hidden, "content": content, "gate": gate,
+        return score, {"owner": owner, "hidden": hidden, "content": content, "gate": gate,
                        "attention": attention, "pooled": pooled}
 
-    def gradient(self, rows: np.ndarray, first: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+    def gradient(self, x: np.ndarray, first: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean cross-entropy for each weight."""
         w = self.weights
-        score, s = self.forward(rows, first)
-        error = (score - labels) / len(labels)
+        score, s = self.forward(x, first)
+        error = (score - labels) / np.float32(len(labels))
         to_pooled = (error[:, None] * w["score"])[s["owner"]]
         to_attention = (s["hidden"] * to_pooled).sum(axis=1)
         mean = np.add.reduceat(s["attention"] * to_attention, first)[s["owner"]]
@@ -103,7 +110,7 @@ class AttentionModel:
         to_gate = to_both * s["content"] * s["gate"] * (1 - s["gate"])
         to_hidden = s["attention"][:, None] * to_pooled + to_content @ w["content"].T + to_gate @ w["gate"].T
         to_encoded = to_hidden * (1 - s["hidden"] ** 2)
-        return {"encode": s["x"].T @ to_encoded, "encode_bias": to_encoded.sum(axis=0),
+        return {"encode": x.T @ to_encoded, "encode_bias": to_encoded.sum(axis=0),
                 "content": s["hidden"].T @ to_content, "gate": s["hidden"].T @ to_gate,
                 "attend": (s["content"] * s["gate"]).T @ to_raw,
                 "score": s["pooled"].T @ error, "score_bias": error.sum(keepdims=True)}
@@ -111,7 +118,7 @@ class AttentionModel:
 
 def fit(bags: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
     """Train on the encoded passages of labelled documents with Adam over all of them at once."""
-    rows = np.concatenate(bags).astype(np.float64) if bags else np.zeros((1, FEATURES))
+    rows = np.concatenate(bags) if bags else np.zeros((1, FEATURES), np.float32)
     first = np.cumsum([0] + [len(b) for b in bags])[:-1]
     random = np.random.default_rng(0)
     draw = lambda *shape: random.normal(0, 1 / np.sqrt(shape[0]), shape)
@@ -119,9 +126,11 @@ def fit(bags: list[np.ndarray], labels: np.ndarray) -> AttentionModel:
     weights = {"encode": draw(FEATURES, HIDDEN), "encode_bias": np.zeros(HIDDEN), "content": draw(HIDDEN, GATES),
                "gate": draw(HIDDEN, GATES), "attend": draw(GATES), "score": np.zeros(HIDDEN),
                "score_bias": np.array([np.log(share / (1 - share))])}
-    model = AttentionModel(rows.mean(axis=0), rows.std(axis=0) + 0.01, weights)
+    weights = {name: values.astype(np.float32) for name, values in weights.items()}
+    model = AttentionModel(rows.mean(axis=0), rows.std(axis=0) + np.float32(0.01), weights)
     if len(np.unique(labels)) < 2:
         return model
+    rows = model.scaled(rows)
     first_moment = {k: np.zeros_like(v) for k, v in weights.items()}
     second_moment = {k: np.zeros_like(v) for k, v in weights.items()}
     for step in range(1, STEPS + 1):
@@ -152,7 +161,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
     encoded = map_texts(found, lambda: compute, "passages binary", text, keep=[key, "__label"]).collect()
     encoded.sort(key=lambda r: (r[key], r["passages"]))
     bags = [np.frombuffer(r["passages"], np.float32).reshape(-1, FEATURES) for r in encoded]
-    return fit(bags, np.array([r["__label"] for r in encoded], np.float64))
+    return fit(bags, np.array([r["__label"] for r in encoded], np.float32))
 
 
 def score(docs: DataFrame, model: AttentionModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -163,7 +172,7 @@ def score(docs: DataFrame, model: AttentionModel, text: str = "text", keep: list
         for at in range(0, len(texts), 100):
             bags = [encode_passages(t or b"") for t in texts[at:at + 100]]
             first = np.cumsum([0] + [len(b) for b in bags])[:-1]
-            out += model.forward(np.concatenate(bags), first)[0].tolist()
+            out += model.forward(model.scaled(np.concatenate(bags)), first)[0].tolist()
         return {"score": out}
 
     return map_texts(docs, lambda: compute, "score double", text, keep)

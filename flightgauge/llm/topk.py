@@ -5,7 +5,8 @@ their rows sorted by that component. A query walks the lists from the end that
 suits its sign, scores every row it meets in full, and stops once the best score
 an unseen row could still have is below its k-th best. Each query keeps its best
 rows from block to block in a task, so later blocks stop sooner, and the best
-rows of all tasks are merged at the end.
+rows of all tasks are merged at the end. With many queries, each task searches for
+a group of them, small enough to remember.
 
 Components are turned into integers, floor(scale * x), so scores are exact; ties
 go to the smaller id. Vectors that are null or hold null or non-finite
@@ -111,12 +112,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id"
     slots = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = _pack(integer_vectors(vectors, key, vector, scale), BLOCK_ROWS, lists=True)
     queries = _pack(integer_vectors(vectors.where(is_query), key, vector, scale), QUERY_ROWS, lists=False).checkpoint()
-    # Each block of candidates has one slot, and each block of queries visits every slot.
-    blocks = blocks.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")).repartition(slots, "slot")
+    # Each block of candidates has one slot, and each block of queries visits every slot. Each group of
+    # queries has slots of its own; groups are half full on average, so that none grows beyond the limit.
+    count = queries.count()
+    groups = 1 if count <= REMEMBERED else -(-2 * count // REMEMBERED)
+    slot = F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")
+    blocks = blocks.withColumn("slot", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(groups - 1)), lambda group: group * slots + slot))).repartition(slots * groups, "slot")
+    group = F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int")
     visits = queries.select(F.col("block").alias("query_block"), F.col("width").alias("query_width"),
                             F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"),
-                            F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-    pairs = blocks.join(visits.repartition(slots, "slot"), "slot")
+                            F.explode(F.sequence(group * slots, group * slots + slots - 1)).alias("slot"))
+    pairs = blocks.join(visits.repartition(slots * groups, "slot"), "slot")
 
     def search(batches):
         found: dict[int, tuple[np.ndarray, np.ndarray, list[Best]]] = {}

@@ -199,6 +199,24 @@ def test_top_k_is_exact(spark, k):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_top_k_in_groups_of_queries(spark, monkeypatch):
+    df = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos(F.col("id") * 3)).alias("embedding"))
+    df = df.repartition(6).checkpoint()
+    want = sorted(map(tuple, topk.top_k(df, F.lit(True), 4).collect()))
+    monkeypatch.setattr(topk, "REMEMBERED", 2)
+    assert len(want) == 800 and sorted(map(tuple, topk.top_k(df, F.lit(True), 4).collect())) == want
+
+
+def test_quality_by_words_alone(spark):
+    # Both kinds of text are alike in letters and word lengths, and share half their words.
+    words = ["".join(RANDOM.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    texts = [" ".join(RANDOM.choice(words[:200] if i % 2 else words[100:], 150)) for i in range(400)]
+    docs = make(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id int, quality int")
+    found = {r["doc_id"]: r["score"] for r in quality.score(docs, quality.learn(docs, labels)).collect()}
+    assert np.mean([(found[i] >= 0.5) == i % 2 for i in range(300, 400)]) > 0.95
+
+
 def test_empty_tables(spark):
     docs = make(spark, ["x"]).limit(0)
     tests = spark.createDataFrame([], "item_id int, text string")
