@@ -1,7 +1,8 @@
 """Flights with the forecast for their scheduled hour at both airports.
 
 Daily means hide the weather that a flight met. Each accepted weather response lists a
-forecast by hour; of all responses for an airport and hour, the latest one counts.
+forecast by hour; of all responses for an airport and hour, the latest one counts. The
+forecasts are packed as one row per airport and day, so that years of them fit a broadcast.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightgauge.operators.enrich import BROADCAST_LIMIT_ROWS, bounded_broadcast
+from flightgauge.functions import utc_date
+from flightgauge.operators.enrich import bounded_broadcast
 from flightgauge.operators.ingest import INGEST_WEATHER_SQL, classify_weather
 from flightgauge.operators.staging import STG_FLIGHTS_SQL
 
@@ -17,6 +19,8 @@ HOURLY = ("struct<time: array<string>, temperature_2m: array<double>, precipitat
           "weathercode: array<bigint>>")
 _FLIGHT = ["airline_icao", "flight_number", "flight_date", "ingestion_timestamp"]
 _MEASURES = ["temperature", "precipitation", "weathercode"]
+#: Airport days up to which forecasts are broadcast: three values an hour, so at most about 70 MB.
+BROADCAST_LIMIT_DAYS = 100_000
 
 
 def hourly_forecasts(responses: DataFrame) -> DataFrame:
@@ -34,21 +38,32 @@ def hourly_forecasts(responses: DataFrame) -> DataFrame:
             .groupBy("airport_iata", "hour").agg(latest.alias("entry")).select("airport_iata", "hour", "entry.*"))
 
 
-def flights_hourly_weather(stg_flights: DataFrame, forecasts: DataFrame, forecast_rows: int | None = None,
-                           broadcast_limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+def forecast_days(forecasts: DataFrame) -> DataFrame:
+    """One row per airport and day, with an array of 24 values for each measure."""
+    entry = F.struct(F.hour("hour").alias("at"), F.struct(*_MEASURES).alias("entry"))
+    days = (forecasts.where(F.col("hour") == F.date_trunc("hour", "hour")).groupBy("airport_iata", utc_date("hour").alias("day"))
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("hours")))
+    whole = days.withColumn("hours", F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.try_element_at("hours", h)))
+    return whole.select("airport_iata", "day", *[F.col(f"hours.{m}") for m in _MEASURES])
+
+
+def flights_hourly_weather(stg_flights: DataFrame, days: DataFrame, day_rows: int | None = None,
+                           broadcast_limit: int = BROADCAST_LIMIT_DAYS) -> DataFrame:
     """Every typed flight row with the forecast for the hour of its departure and its arrival.
 
-    ``forecast_rows`` is the counted size of ``forecasts``, which decides whether they are broadcast.
+    ``days`` are the forecasts as ``forecast_days`` packs them; ``day_rows`` is their counted
+    size, which decides whether they are broadcast.
     """
-    side = bounded_broadcast(forecasts, forecast_rows, broadcast_limit)
+    side = bounded_broadcast(days, day_rows, broadcast_limit)
     out, columns = stg_flights, list(_FLIGHT)
     for end in ("departure", "arrival"):
-        there = side.select(F.col("airport_iata").alias(f"_{end}"), F.col("hour").alias(f"_{end}_hour"),
-                            *[F.col(m).alias(f"{end}_{m}") for m in _MEASURES])
+        there = side.select(F.col("airport_iata").alias(f"_{end}"), F.col("day").alias(f"_{end}_day"),
+                            *[F.col(m).alias(f"_{end}_{m}") for m in _MEASURES])
         out = out.join(there, (F.col(f"{end}_iata") == F.col(f"_{end}"))
-                       & (F.date_trunc("hour", f"{end}_scheduled") == F.col(f"_{end}_hour")), "left")
+                       & (utc_date(f"{end}_scheduled") == F.col(f"_{end}_day")), "left")
         columns += [f"{end}_{c}" for c in ("iata", "scheduled", "delay")]
-    return out.select(*columns, *[f"{end}_{m}" for end in ("departure", "arrival") for m in _MEASURES])
+    return out.select(*columns, *[F.get(f"_{end}_{m}", F.hour(f"{end}_scheduled")).alias(f"{end}_{m}")
+                                  for end in ("departure", "arrival") for m in _MEASURES])
 
 
 # Reference SQL (DuckDB). The forecasts by hour of all accepted responses:

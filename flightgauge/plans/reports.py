@@ -211,8 +211,8 @@ def flights_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight row with the forecast for its scheduled hour at both airports."""
     session.checkpoint_root(spark)
     t = Tables(spark, folder)
-    forecasts = hourly_weather.hourly_forecasts(t.weather_responses).checkpoint()
-    return hourly_weather.flights_hourly_weather(staging.stg_flights(t.flights_raw), forecasts, forecasts.count())
+    days = hourly_weather.forecast_days(hourly_weather.hourly_forecasts(t.weather_responses)).checkpoint()
+    return hourly_weather.flights_hourly_weather(staging.stg_flights(t.flights_raw), days, days.count())
 
 
 def delay_by_weather_condition(spark: SparkSession, folder: str) -> DataFrame:
