@@ -6,8 +6,8 @@ each run of ``window`` consecutive words; a shorter item is one window whole.
 The windows are broadcast as a hash set; a document's own windows are looked up
 by rolling hash, and each hit is verified word for word.
 
-The benchmark is worked through in blocks of bounded size, one pass over the
-documents each, so the broadcast never grows with it. Null or wordless texts
+The benchmark is worked through in blocks of bounded size, one broadcast and one
+step over the documents each, so their number grows with the benchmark. Null or wordless texts
 have no words and no hits; an item without an id counts under the id ``""``;
 repeated rows are judged alike.
 """
