@@ -91,6 +91,17 @@ def test_words_that_reveal_an_entity(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_words_are_counted_before_they_are_joined(spark):
+    # Invented addresses. A common word must reach the join as one row, not once for each document.
+    docs = make(spark, [(f"write to a{i % 2}@example.org about harvest {i}", "en", "s") for i in range(8)])
+    plan = personal_data.disclosing_terms(docs)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    words = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    above = next(line for line in reversed(plan[:words]) if "Project" not in line and "Filter" not in line)
+    assert "Aggregate" in above
+    counts = {r["term"]: r["all"] for r in personal_data.documents_of_words(docs).collect()}
+    assert counts["harvest"] == 8
+
+
 def plain_divergence(rows, least):
     terms = lambda t: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     rows = [(terms(t), lang or "", source or "") for t, lang, source in rows]
