@@ -163,6 +163,15 @@ def test_rerun_with_other_responses_replaces_all_the_batch_left(spark, tracked,
         assert read_landed(spark, landing.weather_rejects, schemas.WEATHER_REJECTS).count() == 1 - kept
 
 
+def test_landed_files_are_opened_once(spark, tracked, scratch):
+    landing = Landing(scratch)
+    flights = land_flights(responses(spark, [(200, json.dumps({"data": [flight(end("CAI"), end("DXB"))]}))]), tracked, landing)
+    readings, _ = land_weather(weather_rows(spark, [(200, json.dumps({"current_weather": {"temperature": 1.0}}))]), landing)
+    for landed in (flights, readings):
+        assert landed.count() == 1
+        assert "FileScan" not in landed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_rerun_that_fails_leaves_the_earlier_rows(spark, tracked, scratch):
     landing = Landing(scratch)
     good = responses(spark, [(200, json.dumps({"data": [flight(end("CAI"), end("DXB"))]}))])
