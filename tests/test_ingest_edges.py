@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightgauge import schemas
 from flightgauge.operators import airports, ingest
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
-from flightgauge.sources.landing import read_landed, read_landed_flights, read_landed_weather
+from flightgauge.sources.landing import read_landed, read_landed_flights, read_landed_weather, write_landed_weather
 
 T0 = dt.datetime(2024, 2, 1)
 
@@ -163,6 +163,23 @@ def test_rerun_with_other_responses_replaces_all_the_batch_left(spark, tracked,
         assert read_landed(spark, landing.weather_rejects, schemas.WEATHER_REJECTS).count() == 1 - kept
 
 
+def test_a_landed_folder_holds_one_file(spark, scratch):
+    # Made-up names with characters that may not stand in a folder's name as they are.
+    names = ["CAI", "a/b", "x=1%", "é {z}", None, "a b:c", "[q]'*?"]
+    rows = spark.createDataFrame([(f"r{i}", f"b{i % 2}", name, dt.datetime(2025, 1, 1, 0, 0, 0, i), None)
+                                  for i, name in enumerate(names * 2)],
+                                 "object_name string, batch_id string, airport_iata string, timestamp timestamp, temperature double")
+    landed = write_landed_weather(rows, rows, f"{scratch}/landed")
+    assert sorted(map(str, landed.collect())) == sorted(map(str, rows.select(*landed.columns).collect()))
+    rows.write.partitionBy("batch_id", "airport_iata").json(f"{scratch}/plain")
+    folders = {os.path.relpath(at, f"{scratch}/landed/rows/run=1"): files
+               for at, _, files in os.walk(f"{scratch}/landed/rows/run=1") if files and "airport_iata" in at}
+    assert set(folders) == {os.path.relpath(at, f"{scratch}/plain") for at, _, files in os.walk(f"{scratch}/plain")
+                            if "airport_iata" in at}
+    # No checksum files or others beside it, each of which would take as long to make.
+    assert all(len(files) == 1 for files in folders.values())
+
+
 def test_landed_files_are_opened_once(spark, tracked, scratch):
     landing = Landing(scratch)
     flights = land_flights(responses(spark, [(200, json.dumps({"data": [flight(end("CAI"), end("DXB"))]}))]), tracked, landing)
