@@ -48,11 +48,14 @@ def unseen(responses: DataFrame, ledger: str, epoch: int) -> DataFrame:
 def _land(responses: DataFrame, source: str, work: str, transform: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
     """Run the stream of ``responses`` to its end, landing the frames that ``transform`` names for each micro-batch."""
     ledger = f"{work}/ledger/{source}"
+    parts = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batch: DataFrame, epoch: int) -> None:
         new = unseen(batch, ledger, epoch).persist()
         for name, rows in transform(new).items():
-            rows.write.mode("overwrite").options(**_JSON).partitionBy("batch_id").json(f"{work}/{name}/epoch={epoch}")
+            # One file for each batch: its responses are spread over all tasks by now.
+            (rows.repartition(parts, "batch_id").write.mode("overwrite").options(**_JSON).partitionBy("batch_id")
+             .json(f"{work}/{name}/epoch={epoch}"))
         (new.select("object_name", _day()).repartition("day")
          .write.mode("overwrite").partitionBy("day").parquet(f"{ledger}/epoch={epoch}"))
         new.unpersist()

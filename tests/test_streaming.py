@@ -89,6 +89,22 @@ def test_ingest_stream_resumes(spark, data_root, scratch):
     assert_same_rows(got, want)
 
 
+def test_a_streamed_batch_lands_as_one_file(spark, scratch):
+    # Made-up failed calls of one batch, which shuffling by name spreads over all tasks.
+    calls = [(f"raw/{i}", "b", dt.datetime(2025, 3, 1), "CAI", 503, None) for i in range(5000)]
+    spark.createDataFrame(calls, schemas.WEATHER_RESPONSES).write.parquet(f"{scratch}/weather")
+    spark.createDataFrame([], schemas.FLIGHT_RESPONSES).write.parquet(f"{scratch}/flights")
+    tracked = spark.createDataFrame([("CAI",)], "iata_code string")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with responses of many megabytes
+    try:
+        stream_ingest.run_ingest_stream(spark, f"{scratch}/flights", f"{scratch}/weather", tracked, f"{scratch}/work")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    landed = [f for f in os.listdir(f"{scratch}/work/weather_rejects/epoch=0/batch_id=b") if f.endswith(".json")]
+    assert len(landed) == 1
+
+
 def test_a_replayed_micro_batch_lands_its_responses_again(spark, scratch):
     # Made-up responses: two calls, the first of them landed twice.
     at = dt.datetime(2025, 3, 1)
