@@ -7,7 +7,7 @@ forecasts are packed as one row per airport and day, so that years of them fit a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightgauge.functions import utc_date
@@ -29,13 +29,19 @@ def hourly_forecasts(responses: DataFrame) -> DataFrame:
     Missing entries are NULL. If a response lists an hour twice, its first entry counts.
     """
     accepted = classify_weather(responses, hourly=F.try_variant_get("document", "$.hourly", HOURLY)).where("reason is null")
-    hours = accepted.select("airport_iata", "fetched_at", "object_name", "hourly",
-                            F.posexplode("hourly.time").alias("place", "time"))
-    entry = F.struct(*[F.get(f"hourly.{name}", F.col("place")).alias(measure) for name, measure in
-                       zip(["temperature_2m", "precipitation", "weathercode"], _MEASURES, strict=True)])
-    latest = F.max_by(entry, F.struct("fetched_at", "object_name", -F.col("place")))
-    return (hours.withColumn("hour", F.col("time").try_cast("timestamp")).where("hour is not null")
-            .groupBy("airport_iata", "hour").agg(latest.alias("entry")).select("airport_iata", "hour", "entry.*"))
+    # Of responses of the same time, the one with the greatest name is the latest.
+    named = Window.partitionBy("airport_iata", "fetched_at").orderBy("object_name")
+    hours = accepted.select("airport_iata", "fetched_at", "hourly", F.row_number().over(named).alias("turn")).select(
+        "airport_iata", "fetched_at", "turn", "hourly", F.posexplode("hourly.time").alias("place", "time"))
+    # The order as one number, since rows are only aggregated without sorting them if all that is kept has a fixed size.
+    big = F.lit(10**9).cast("decimal(10,0)")
+    order = (F.unix_micros("fetched_at").cast("decimal(18,0)") * F.lit(10**18).cast("decimal(19,0)")
+             + F.col("turn").cast("decimal(10,0)") * big - F.col("place").cast("decimal(10,0)")).cast("decimal(38,0)")
+    entry = [F.get(f"hourly.{name}", F.col("place")).alias(measure) for name, measure in
+             zip(["temperature_2m", "precipitation", "weathercode"], _MEASURES, strict=True)]
+    return (hours.select("airport_iata", F.col("time").try_cast("timestamp").alias("hour"), order.alias("order"), *entry)
+            .where("hour is not null").groupBy("airport_iata", "hour")
+            .agg(*[F.max_by(m, "order").alias(m) for m in _MEASURES]))
 
 
 def forecast_days(forecasts: DataFrame) -> DataFrame:

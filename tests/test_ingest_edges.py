@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightgauge import schemas
 from flightgauge.operators import airports, ingest
+from flightgauge.operators.hourly_weather import hourly_forecasts
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
 from flightgauge.sources.landing import read_landed, read_landed_flights, read_landed_weather, write_landed_weather
 
@@ -321,3 +322,17 @@ def test_responses_landed_as_json_lines_read_back(spark, data_root, scratch):
     cols = ["object_name", "batch_id", "fetched_at", "status", "body"]
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, responses.select(*cols).collect()), key=repr)
+
+
+def test_forecasts_are_aggregated_without_sorting_hours(spark):
+    # Made-up forecasts of one airport: two calls at the same time, an earlier one, and an hour listed twice.
+    def call(name, minute, hours, warm):
+        body = {"hourly": {"time": hours, "temperature_2m": warm, "precipitation": [0.0] * len(hours)}}
+        return name, "b", T0 + dt.timedelta(minutes=minute), "CAI", 200, json.dumps(body)
+
+    one, two, three = (f"2024-02-01T0{h}:00" for h in (1, 2, 3))
+    found = hourly_forecasts(spark.createDataFrame([
+        call("a", 5, [one, two], [1.0, 2.0]), call("b", 5, [one, one], [None, 4.0]), call("z", 0, [two, three], [5.0, 6.0]),
+    ], schemas.WEATHER_RESPONSES))
+    assert {r.hour.hour: r.temperature for r in found.collect()} == {1: None, 2: 2.0, 3: 6.0}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
