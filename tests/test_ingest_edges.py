@@ -11,7 +11,9 @@ from flightgauge import schemas
 from flightgauge.operators import airports, ingest
 from flightgauge.operators.hourly_weather import hourly_forecasts
 from flightgauge.plans.ingestion import Landing, land_flights, land_weather
-from flightgauge.sources.landing import read_landed, read_landed_flights, read_landed_weather, write_landed_weather
+from flightgauge.sources.landing import (
+    read_json_lines, read_landed, read_landed_flights, read_landed_weather, write_landed_weather,
+)
 
 T0 = dt.datetime(2024, 2, 1)
 
@@ -181,6 +183,17 @@ def test_a_landed_folder_holds_one_file(spark, scratch):
     assert all(len(files) == 1 for files in folders.values())
 
 
+def test_landed_rows_are_at_hand_without_listing_their_folders(spark, scratch):
+    rows = spark.createDataFrame(
+        [(f"o{i}", b, dt.datetime(2025, 3, 1, 0, 0, 0, i), a, v, None, 1.5, None)
+         for i, (b, a, v) in enumerate([("a=b/c", "X:1", 0.1), ("a=b/c", "", None), ("é %", "Y", float("nan")), ("", "Y", -0.0)])],
+        schemas.LANDED_WEATHER)
+    landed = write_landed_weather(rows, rows, f"{scratch}/landed")
+    assert landed.inputFiles() == []
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, read_json_lines(
+        spark, f"{scratch}/landed/rows/run=1", schemas.LANDED_WEATHER).select(*landed.columns).collect()))
+
+
 def test_landed_files_are_opened_once(spark, tracked, scratch):
     landing = Landing(scratch)
     flights = land_flights(responses(spark, [(200, json.dumps({"data": [flight(end("CAI"), end("DXB"))]}))]), tracked, landing)
