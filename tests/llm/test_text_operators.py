@@ -239,6 +239,18 @@ def test_copies_of_a_passage_beside_many_variants(spark):
     assert all(found[i]["other_id"] == i + 1 and found[i + 1]["other_id"] == i for i in range(0, len(texts), 22))
 
 
+def test_passages_linked_only_through_a_variant(spark):
+    # Passages match if they differ in one word at most. One text alone links the twelve others with the last.
+    texts = []
+    for _ in range(6):
+        notice = prose(60).split()
+        changed = lambda *at, notice=notice: " ".join("changed" if i in at else word for i, word in enumerate(notice))
+        texts += [f"{prose(60)} {passage} {prose(60)}"
+                  for passage in [changed()] * 6 + [changed(15, 45)] * 6 + [changed(15), changed(15, 30)]]
+    found = {r["doc_id"]: r["class_id"] for r in passages.repeated_passages(make(spark, texts)).collect()}
+    assert found == {i: i - i % 14 for i in range(len(texts))}
+
+
 def test_passage_classes_span_copies(spark):
     one, two, three = prose(60), prose(60), prose(60)
     a, d = f"{one} {prose(50)} {two}", f"{two} {prose(50)} {three}"
