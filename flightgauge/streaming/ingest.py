@@ -45,13 +45,20 @@ def unseen(responses: DataFrame, ledger: str, epoch: int) -> DataFrame:
     return once.join(seen.where(F.col("day").isin(days) & (F.col("epoch") < epoch)), "object_name", "left_anti")
 
 
-def _land(responses: DataFrame, source: str, work: str, transform: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
-    """Run the stream of ``responses`` to its end, landing the frames that ``transform`` names for each micro-batch."""
+def _land(responses: DataFrame, source: str, work: str, parse: Callable[[DataFrame], DataFrame],
+          transform: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Run the stream of ``responses`` to its end, landing the frames that ``transform`` names for each micro-batch.
+
+    ``transform`` gets the new ones of the responses that ``parse`` gave.
+    """
     ledger = f"{work}/ledger/{source}"
     parts = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        new = unseen(batch, ledger, epoch).persist()
+        # Every use of a micro-batch reads its files again, whole, so it is read and parsed once. What
+        # parsing leaves is less than the bodies, which are neither shuffled nor kept.
+        parsed = parse(batch).persist()
+        new = unseen(parsed, ledger, epoch).persist()
         for name, rows in transform(new).items():
             # One file for each batch: its responses are spread over all tasks by now.
             (rows.repartition(parts, "batch_id").write.mode("overwrite").options(**_JSON).partitionBy("batch_id")
@@ -59,6 +66,7 @@ def _land(responses: DataFrame, source: str, work: str, transform: Callable[[Dat
         (new.select("object_name", _day()).repartition("day")
          .write.mode("overwrite").partitionBy("day").parquet(f"{ledger}/epoch={epoch}"))
         new.unpersist()
+        parsed.unpersist()
 
     run_to_end(responses.writeStream.foreachBatch(write).trigger(availableNow=True)
                .option("checkpointLocation", f"{work}/checkpoints/{source}").start())
@@ -71,11 +79,14 @@ def run_ingest_stream(spark: SparkSession, flight_source: str, weather_source: s
     weather = parquet_stream(spark, weather_source, schemas.WEATHER_RESPONSES, max_files_per_trigger)
 
     def weather_parts(responses: DataFrame) -> dict[str, DataFrame]:
-        readings, rejects = ingest.ingest_weather(responses)
+        readings, rejects = ingest.ingest_weather(responses, parsed=True)
         return {"weather": readings, "weather_rejects": rejects}
 
-    _land(weather, "weather", work, weather_parts)
-    _land(flights, "flight", work, lambda responses: {"flights": ingest.ingest_flights(responses, tracked)})
+    def flight_parts(pages: DataFrame) -> dict[str, DataFrame]:
+        return {"flights": ingest.ingest_flights(pages, tracked, parsed=True)}
+
+    _land(weather, "weather", work, ingest.classify_weather, weather_parts)
+    _land(flights, "flight", work, ingest.flight_page, flight_parts)
 
 
 def read_streamed(spark: SparkSession, work: str, name: str, source: str, schema: str) -> DataFrame:

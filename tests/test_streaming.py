@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from frames import assert_same_rows
 from flightgauge import schemas
 from flightgauge.operators import ingest, marts, staging
-from flightgauge.streaming import aggregates, ingest as stream_ingest
+from flightgauge.streaming import aggregates, ingest as stream_ingest, sources
 
 
 def split_files(data_root, name, target, parts):
@@ -105,6 +105,32 @@ def test_a_streamed_batch_lands_as_one_file(spark, scratch):
     assert len(landed) == 1
 
 
+def test_each_micro_batch_is_read_once(spark, scratch, monkeypatch):
+    # Made-up responses: names that come again or are missing, a failed call and a body that is no JSON.
+    at, page = dt.datetime(2025, 3, 1), '{"data": [{"departure": {"iata": "CAI"}, "arrival": {"iata": "DXB"}}]}'
+    files = [[("a", "1", 200, page), ("a", "1", 200, page), (None, "1", 200, page), ("b", None, 200, page)],
+             [("a", "1", 200, page), (None, "2", 200, page), ("c", "2", None, None), ("d", "2", 200, "{")]]
+    for calls in files:
+        pages = [(name, batch, at, status, body) for name, batch, status, body in calls]
+        weather = [(name, batch, at, "CAI", status, body) for name, batch, status, body in calls]
+        for name, calls, schema in (("f", pages, schemas.FLIGHT_RESPONSES), ("w", weather, schemas.WEATHER_RESPONSES)):
+            spark.createDataFrame(calls, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+    progress = []
+
+    def run_to_end(query):
+        sources.run_to_end(query)
+        progress.extend(p["numInputRows"] for p in query.recentProgress if p["numInputRows"])
+
+    monkeypatch.setattr(stream_ingest, "run_to_end", run_to_end)
+    tracked, work = spark.createDataFrame([("CAI",)], "iata_code string"), f"{scratch}/work"
+    stream_ingest.run_ingest_stream(spark, f"{scratch}/f", f"{scratch}/w", tracked, work, 1)
+    assert_same_rows(rows(stream_ingest.landed_counts(spark, work), ["source", "batch_id", "rows"]),
+                     [(source, batch, n) for source in ("flight", "weather") for batch, n in (("1", 2), ("2", 1), (None, 1))])
+    rejects = stream_ingest.read_streamed(spark, work, "weather_rejects", "weather", "object_name string, reason string")
+    assert sorted((r.object_name, r.reason) for r in rejects.collect()) == [("c", "no_answer"), ("d", "bad_json")]
+    assert progress == [4, 4, 4, 4]
+
+
 def test_a_replayed_micro_batch_lands_its_responses_again(spark, scratch):
     # Made-up responses: two calls, the first of them landed twice.
     at = dt.datetime(2025, 3, 1)
