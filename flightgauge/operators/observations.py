upsert_flight_status: shuffle observations once to find the latest

Symptom: Each monthly merge shuffled its rows three times: to drop repeats, to join them with the latest time of their flight, and to write them by date.
Evidence: With all flights of a table ten times sf0.1 (946,804 rows in the result), the event log of one run shows 527 MB shuffled and 157 CPU seconds, with rows of 28 MB shuffled twice in a merge.
Fix: Rows are joined with the latest times first, on the flight's key as one column, and repeats collapse where the join has put them. The join hashes the latest times, one for each flight, instead of sorting the rows.
Effect: at 1 GB of input CPU 921 -> 715 s, shuffle 6.30 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.93 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3576 -> 2398 s, shuffle 38.03 -> 25.89 GB, spill 0.63 -> 0.00 GB, read 5.14 -> 5.29 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1174 -> 403 MB; with hot keys, at 1 GB of input CPU 916 -> 729 s, shuffle 6.25 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -19,18 +19,19 @@ from flightgauge.operators.marts import delay_kpis
 def latest_flight_observation(raw: DataFrame) -> DataFrame:
     """Each distinct row whose ingestion time is the latest of its flight.
 
-    Exact repeats collapse first (combined per task before the shuffle); the
-    latest time per flight is an aggregate, also combined per task, so a flight
-    key holding a large share of rows (for instance one with NULL airline and
-    number) never gathers in one task; the join back on the key and time is a
-    plain equi-join that adaptive execution can split when a key is skewed.
+    The latest time per flight is an aggregate, combined per task before the shuffle,
+    and rows are joined with it on the key and the time. So a flight key holding a large
+    share of rows (for instance one with NULL airline and number) is spread by its polls and
+    never gathers in one task. Repeats collapse last: as equal rows share key and time,
+    the join has brought them together, and they need no shuffle of their own.
     """
-    rows = raw.select(*FLIGHTS_RAW_COLUMNS).dropDuplicates()
-    latest = rows.groupBy(*FLIGHT_KEY).agg(F.max("ingestion_timestamp").alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in FLIGHT_KEY], "_latest")
-    cond = [rows[k].eqNullSafe(latest[f"_k_{k}"]) for k in FLIGHT_KEY]
-    cond.append(rows["ingestion_timestamp"] == latest["_latest"])
-    return rows.join(latest, cond, "left_semi")
+    # As one struct the key is compared with NULL equal to NULL, and by the column that rows are spread by.
+    others = [c for c in FLIGHTS_RAW_COLUMNS if c not in FLIGHT_KEY]
+    rows = raw.select(F.struct(*FLIGHT_KEY).alias("flight"), *others)
+    latest = rows.groupBy("flight").agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))
+    # A flight has one latest time, so no key can make the hashed side large, and rows need no sort.
+    return (rows.join(latest.hint("shuffle_hash"), ["flight", "ingestion_timestamp"]).dropDuplicates()
+            .select(*[F.col(f"flight.{c}") if c in FLIGHT_KEY else c for c in FLIGHTS_RAW_COLUMNS]))
 
 
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from flightgauge import schemas
@@ -36,6 +37,17 @@ BATCHES = [
 ]
 
 
+def test_latest_observation_of_odd_rows(spark):
+    none, late = (None, None, None, None), (None, "2", None, "CAI")
+    rows = raw(spark, [(none, "active", 1), (none, "landed", 2), (none, "landed", 2), (none, None, 2), (late, "active", 1)])
+    untimed = raw(spark, [(none, "active", 3), (K1, "active", 3)]).withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))
+    got = observations.latest_flight_observation(rows.unionByName(untimed))
+    assert got.columns == schemas.FLIGHTS_RAW_COLUMNS
+    assert_same_rows([(r.flight_number, r.flight_status, r.ingestion_timestamp.hour) for r in got.collect()],
+                     [(None, "landed", 2), (None, None, 2), ("2", "active", 1)])
+    assert observations.latest_flight_observation(rows.limit(0)).count() == 0
+
+
 def test_flight_state_any_order(spark, scratch):
     want = table(observations.latest_flight_observation(raw(spark, [r for b in BATCHES for r in b])))
     assert len(want) == 4

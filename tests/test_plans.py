@@ -43,6 +43,18 @@ def test_latest_observation_has_no_window_over_raw_rows(spark, data_root):
     assert "partial_max" in plan
 
 
+def test_latest_observation_shuffles_rows_once(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(reports.latest_flight_observation(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The rows, and the latest times by flight and then by flight and time.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "Sort" not in plan
+
+
 def test_marts_read_only_needed_columns(spark, data_root):
     df = models.mart_delay_by_airline(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_of(df)
